@@ -31,7 +31,7 @@ def number(name: str) -> str:
 
 
 def number_cells(source: str, columns: Iterable[str], keep: str = "") -> str:
-    return _cells(source, columns, number("{}") + " AS x", keep)
+    return _cells(source, columns, number("{0}") + " AS x", keep)
 
 
 def category_cells(source: str, columns: Iterable[str]) -> str:
