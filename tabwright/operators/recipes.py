@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from tabwright.functions.columns import column_types, select_columns
 from tabwright.functions.naming import FLAG_PREFIX, indicator_names
+from tabwright.operators.encoding import one_hot
 from tabwright.operators.flags import add_yes_no_flags, fill_flags
 from tabwright.operators.roles import RoleSelection
 from tabwright.operators.rules import Rules, SkippedColumn, fit_rules, fit_rules_by_type
@@ -67,23 +68,23 @@ class Recipe:
         ]
 
     def blank_unusable_fields(self, df: DataFrame) -> DataFrame:
-        """Put nulls in place of unusable fields, so that ``apply`` fills them like any other gap."""
+        """Put nulls in place of unusable fields, so that they are filled like any other gap."""
         types = dict.fromkeys([*self.rules.categorical, *self.yes_no_flags], "string")
         types |= dict.fromkeys([*self.rules.coded, *self.flags], "int")
         blanks = {name: F.lit(None).cast(types.get(name, "double")) for name, _ in self.unusable_fields(df)}
         return df.withColumns(blanks)
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        """Fill and encode ``df``, keeping its other columns. Raises ``MissingFeatureError`` if an input is unusable."""
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Fill gaps and derive flags, keeping other columns. An unusable input raises ``MissingFeatureError``."""
         needed = {feature.column_name for feature in self.features}
         problems = [f"{name} ({reason})" for name, reason in self.unusable_fields(df) if name in needed]
         if problems:
             raise MissingFeatureError(f"unusable model features: {', '.join(problems)}")
-        return self.rules.apply(add_yes_no_flags(fill_flags(df, self.flags), self.yes_no_flags), scale=False)
+        return self.rules.fill(add_yes_no_flags(fill_flags(df, self.flags), self.yes_no_flags))
 
     def training_table(self, df: DataFrame, key: str, targets: Sequence[str]) -> DataFrame:
         """The key, the recipe's columns and the targets, in that order, and nothing else."""
-        return select_columns(self.apply(df), [key, *self.columns, *targets])
+        return select_columns(one_hot(self.fill(df), self.rules.vocabularies), [key, *self.columns, *targets])
 
 
 def fit_recipe_by_type(df: DataFrame, exclude: Collection[str] = ()) -> Recipe:

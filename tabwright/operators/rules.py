@@ -47,11 +47,17 @@ class Rules:
                 skipped.append(SkippedColumn(name, "type_changed" if name in types else "absent"))
         return skipped
 
-    def apply(self, df: DataFrame, scale: bool = True) -> DataFrame:
+    def _usable_columns(self, df: DataFrame) -> set[str]:
+        return {*self.numeric, *self.categorical} - {name for name, _ in self.skipped_columns(df)}
+
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Fill gaps in place. Skipped and unknown columns pass through."""
+        return fill_gaps(df, self.modes | self.means, self._usable_columns(df))
+
+    def apply(self, df: DataFrame) -> DataFrame:
         """Fill gaps in place, then add ``enc_`` and ``scl_`` columns. Skipped and unknown columns pass through."""
-        usable = {*self.numeric, *self.categorical} - {name for name, _ in self.skipped_columns(df)}
-        encoded = one_hot(fill_gaps(df, self.modes | self.means, usable), self.vocabularies, usable)
-        return standardize(encoded, self.scalers, usable) if scale else encoded
+        usable = self._usable_columns(df)
+        return standardize(one_hot(self.fill(df), self.vocabularies, usable), self.scalers, usable)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per rule. ``slot`` is the rank of a vocabulary entry, and 0 for other rules."""

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold much of a table.
 
-Hot keys are found from a sample and joined apart from the rest. The sample only decides which way a key takes:
+Hot keys are found from a sample and treated apart from the rest. The sample only decides which way a key takes:
 both ways are exact, so a missed or needless hot key costs time, never rows.
 """
 
@@ -12,6 +12,7 @@ from tabwright.runtime import fits_broadcast, shuffle_width
 
 SAMPLE_FRACTION = 0.01
 LEAST_SAMPLED_ROWS = 20
+SALTS_PER_TASK = 4
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -34,9 +35,8 @@ def hot_keys(df: DataFrame, key: str) -> list:
 
 def is_among(key: str, keys: list) -> Column:
     """Whether the key is one of ``keys``, which may include null. Never null, so its negation takes all other rows."""
-    return F.coalesce(column(key).isin([value for value in keys if value is not None]), F.lit(False)) | (
-        column(key).isNull() & F.lit(None in keys)
-    )
+    listed = column(key).isNotNull() & column(key).isin([value for value in keys if value is not None])
+    return listed | column(key).isNull() if None in keys else listed
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -55,22 +55,33 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return shuffled.unionByName(rows.where(hot).join(F.broadcast(lookup.where(hot)), key, how))
 
 
+def _salted(df: DataFrame, key: str, spread: list, replicated: list) -> DataFrame:
+    """Add ``__salt``: one of many for ``spread`` keys, each of them for ``replicated`` keys, and 0 for the rest.
+
+    The salt is the row's input partition, which also separates exact copies and stays the same when a task is retried.
+    """
+    salts = SALTS_PER_TASK * shuffle_width(df.sparkSession)
+    own = F.when(is_among(key, spread), F.spark_partition_id() % salts).otherwise(0) if spread else F.lit(0)
+    df = df.withColumn("__salt", own)
+    if not replicated:
+        return df
+    every = F.when(is_among(key, replicated), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array("__salt"))
+    return df.withColumn("__salt", F.explode(every))
+
+
 def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join in which either side may repeat keys and have hot ones.
 
-    Spark can split only the left side of a left join. A key that is hot on the right certainly has a match, so it
-    takes an inner join, where both sides can be split. Keys hot on the left get a join of their own too. In both,
-    adaptive execution sees the true size of the other side and broadcasts it if it is small.
+    A key that is hot on the right has its left rows replicated. Such a key certainly has a match, so replicas that
+    meet no row under their salt are discarded.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key, "left")
     right = right.where(column(key).isNotNull())
-    hot_on_right = hot_keys(right, key)
-    hot_on_left = [value for value in hot_keys(left, key) if value not in hot_on_right]
-    ordinary = ~is_among(key, hot_on_left + hot_on_right)
-    joined = left.where(ordinary).join(right.where(ordinary), key, "left")
-    for keys, how in ((hot_on_left, "left"), (hot_on_right, "inner")):
-        if keys:
-            hot = is_among(key, keys)
-            joined = joined.unionByName(left.where(hot).join(right.where(hot), key, how))
-    return joined
+    hot_on_left = hot_keys(left, key)
+    hot_on_right = [value for value in hot_keys(right, key) if value not in hot_on_left]
+    if not hot_on_left and not hot_on_right:
+        return left.join(right, key, "left")
+    marked = _salted(right, key, hot_on_right, hot_on_left).withColumn("__matched", F.lit(True))
+    joined = _salted(left, key, hot_on_left, hot_on_right).join(marked, [key, "__salt"], "left")
+    return joined.where(F.col("__matched") | ~is_among(key, hot_on_right)).drop("__salt", "__matched")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.naming import indicator_names
-from tabwright.models.examples import assemble
+from tabwright.models.examples import raw_examples
 from tabwright.operators import encoding, scaling
 from tabwright.operators.flags import add_yes_no_flags, fill_flags
 from tabwright.operators.imputation import fill_gaps, learn_means, learn_modes
@@ -159,7 +159,7 @@ def split_features_label(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's churn label and feature vector. The vector's metadata lists its ``feature_names`` in order."""
     customers = spark.read.parquet(store_labelled_customers(spark, folder))
     recipe = fit_recipe_by_type(customers, IDS + TARGETS)
-    examples = assemble(recipe.apply(customers), recipe.features, {KEY: F.col(KEY), "y_true": F.col(CHURNED)})
+    examples = raw_examples(customers, recipe, {KEY: F.col(KEY), "y_true": F.col(CHURNED)})
     names = [feature.name for feature in recipe.features]
     vector = vector_to_array(F.col("features")).alias("features", metadata={"feature_names": names})
     return examples.select(KEY, "y_true", F.lit(len(names)).alias("feature_count"), vector)

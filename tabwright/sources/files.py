@@ -7,6 +7,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +19,11 @@ class BrokenFileError(ValueError):
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    # On a mounted disk, Hadoop keeps a checksum beside each file and would refuse rules that were edited by hand.
+    if is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        file_system = file_system.getRawFileSystem()
+    return file_system, location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
