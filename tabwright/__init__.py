@@ -1,3 +1 @@
 """From raw customer tables to an evaluated boosted-tree classifier, on PySpark."""
-
-__version__ = "0.1.0"

@@ -1,5 +1,7 @@
 """Column references that are safe for any name, and the shared notion of a missing value."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
@@ -14,6 +16,15 @@ def column(name: str) -> Column:
     return F.col(quote(name))
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """A SQL literal for an array of texts from the data, which is much quicker to build than one ``lit`` per text.
+
+    The texts are spelled in hexadecimal, so no quote, backslash or ``${variable}`` in them can be misread.
+    """
+    literals = ", ".join(f"X'{text.encode().hex()}'" for text in texts)
+    return f"cast(array({literals}) AS array<string>)"
+
+
 def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
     return df.selectExpr(*map(quote, names))
 
@@ -41,6 +52,11 @@ def nan_as_null(name: str, data_type: DataType = DoubleType()) -> Column:
     return column(name)
 
 
+def any_of(conditions: Iterable[str]) -> Column:
+    """True if any of the SQL conditions is. Unlike a chain of ``OR``, it stays flat for hundreds of columns."""
+    return F.expr(f"true IN ({', '.join(['false', *conditions])})")
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later steps use many times.
 

@@ -3,6 +3,9 @@
 from collections.abc import Mapping, Sequence
 from itertools import chain, count
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Prefixes of indicator, yes/no flag and standardized columns.
 INDICATOR_PREFIX = "enc_"
 FLAG_PREFIX = "flg_"
@@ -20,6 +23,11 @@ def name_token(category: str) -> str:
     return category.translate(_TOKEN_TABLE)
 
 
+def name_token_column(category: Column) -> Column:
+    """``name_token`` as a column expression."""
+    return F.translate(category, SEPARATORS + OMITTED, "_" * len(SEPARATORS))
+
+
 def _fold_case(name: str) -> str:
     """Fold case letter by letter, as Spark does when it resolves column names."""
     return "".join((letter.upper() if len(letter.upper()) == 1 else letter).lower()[0] for letter in name)

@@ -1,17 +1,17 @@
-"""Binary search as a column expression."""
+"""Binary search in an array column."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_at_or_below(cuts: Column, value: Column, most_cuts: int) -> Column:
-    """How many entries of the ascending array ``cuts`` are at most ``value``; 0 for a null value.
+def with_cut_count(df: DataFrame, name: str, cuts: Column, value: Column, most_cuts: int) -> DataFrame:
+    """Add ``name``: how many entries of the ascending array ``cuts`` are at most ``value``; 0 for a null value.
 
-    Takes log2(``most_cuts``) comparisons per row, where ``most_cuts`` bounds the array's length.
+    ``most_cuts`` bounds the array's length. The search is unrolled into one small projection per halving step, which
+    stays in generated code, where a higher-order function would be interpreted.
     """
-    strides = [2**power for power in reversed(range(max(most_cuts, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) <= value, found + stride).otherwise(found),
-    )
+    df = df.withColumns({"__cuts": cuts, "__value": value, "__found": F.lit(0)})
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"__found + {2**power}"
+        df = df.withColumn("__found", F.expr(f"if(get(__cuts, {further} - 1) <= __value, {further}, __found)"))
+    return df.drop("__cuts", "__value").withColumnRenamed("__found", name)

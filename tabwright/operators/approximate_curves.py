@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.search import count_at_or_below
+from tabwright.functions.search import with_cut_count
 from tabwright.operators.metrics import concordant_pairs, has_score
-from tabwright.operators.skew import lookup_join
-from tabwright.runtime import materialize
+from tabwright.runtime import broadcast_if_small, materialize, shuffle_width
 
 # Quantile sketches place each cut within 1 / SKETCH_ACCURACY of its rank.
 SKETCH_ACCURACY = 2000
@@ -22,14 +21,15 @@ def _with_bin(scored: DataFrame, by: Sequence[str], cuts: Column, most_cuts: int
     """Add ``bin``, the number of the group's ``cuts`` at or below the score, and ``cut``, the highest of them.
 
     A sketch depends on the order of merging, so the cuts are stored once and every task retry sees the same ones.
+    If there are too many groups to broadcast their cuts, the join is a plain one that adaptive execution can split.
     """
-    keyed = scored.withColumn("__group", F.to_json(F.struct(*by)))
-    group_cuts = materialize(keyed.groupBy("__group").agg(cuts.alias("cuts")), "score-cuts")
-    return (
-        lookup_join(keyed, group_cuts, "__group")
-        .withColumn("bin", count_at_or_below(F.col("cuts"), F.col("score"), most_cuts))
-        .withColumn("cut", F.get("cuts", F.col("bin") - 1))
-    )
+    keyed = scored.withColumn("__group", F.struct(*by) if by else F.lit(0))
+    # A group's sketches, one per task, are merged by a single task; their number must not grow with the data.
+    sketched = keyed.coalesce(shuffle_width(scored.sparkSession)).groupBy("__group").agg(cuts.alias("cuts"))
+    group_cuts = materialize(sketched, "score-cuts")
+    joined = keyed.join(broadcast_if_small(group_cuts), "__group")
+    binned = with_cut_count(joined, "bin", F.col("cuts"), F.col("score"), most_cuts)
+    return binned.withColumn("cut", F.get("cuts", F.col("bin") - 1))
 
 
 def _class_counts() -> list[Column]:

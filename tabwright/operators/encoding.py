@@ -5,13 +5,13 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, quote
+from tabwright.functions.columns import quote, text_array
 from tabwright.functions.naming import indicator_names
 
 
 def vocabulary_slot(name: str, vocabulary: Sequence[str]) -> Column:
     """The value's rank in the vocabulary, from 1; 0 for null, rare and unseen values."""
-    return F.coalesce(F.array_position(F.lit(list(vocabulary)), column(name).cast("string")), F.lit(0)).cast("int")
+    return F.expr(f"int(nvl(array_position({text_array(vocabulary)}, string({quote(name)})), 0))")
 
 
 def one_hot(

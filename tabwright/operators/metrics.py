@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.ordering import range_cuts, range_number
+from tabwright.operators.ordering import range_cuts, with_range_number
 from tabwright.operators.skew import lookup_join
 
 # The cells of a confusion matrix, as (true class, predicted class).
@@ -99,7 +99,7 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = (), cuts: Sequence[floa
         *_cell_counts(),
     )
     per_range = (
-        per_score.withColumn("range_no", range_number("score", cuts))
+        with_range_number(per_score, "range_no", "score", cuts)
         .withColumn("pairs", concordant_pairs([*by, "range_no"], F.desc("score")) + F.expr("positives / 2 * negatives"))
         .groupBy(*by, "range_no")
         .agg(*sums)

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, quote, select_columns
-from tabwright.functions.search import count_at_or_below
+from tabwright.functions.columns import column
+from tabwright.functions.search import with_cut_count
 from tabwright.runtime import shuffle_width, small_table
 
 SAMPLE_FRACTION = 0.01
@@ -26,10 +26,10 @@ def range_cuts(df: DataFrame, order: str) -> list[float]:
     return sorted(set(sample.approxQuantile("value", [step / ranges for step in range(1, ranges)], 0.5 / ranges)))
 
 
-def range_number(order: str, cuts: Sequence[float], descending: bool = False) -> Column:
-    """A number for the range that holds the value; it grows in the direction of the order."""
-    number = count_at_or_below(F.lit(list(cuts)).cast("array<double>"), column(order).cast("double"), len(cuts))
-    return -number if descending else number
+def with_range_number(df: DataFrame, name: str, order: str, cuts: Sequence[float]) -> DataFrame:
+    """Add the number of the range that holds each row's ``order`` value; it grows with the value."""
+    bounds = F.lit(list(cuts)).cast("array<double>")
+    return with_cut_count(df, name, bounds, column(order).cast("double"), len(cuts))
 
 
 def _range_offsets(subtotals: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -65,9 +65,10 @@ def with_running_totals(
     ``order`` is a numeric column that is unique within each group. Pass ``cuts`` if a cheaper table than ``df``
     has about the same values.
     """
-    number = range_number(order, range_cuts(df, order) if cuts is None else cuts, descending)
+    ranged = with_range_number(df, "__range", order, range_cuts(df, order) if cuts is None else cuts)
+    number = -F.col("__range") if descending else F.col("__range")
     # As a struct, the range joins null groups to each other, and the join reuses the window's shuffle.
-    ranged = df.withColumn("__range", F.struct(*by, number.alias("__number")) if by else number)
+    ranged = ranged.withColumn("__range", F.struct(*by, number.alias("__number")) if by else number)
     subtotals = ranged.groupBy("__range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     so_far = (
         Window.partitionBy("__range")
@@ -92,7 +93,7 @@ def with_row_number(
 def first_per_group(
     df: DataFrame, by: Sequence[str | Column], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:
-    """The first ``limit`` rows of each group of distinct rows, numbered from 1 in column ``rank``.
+    """The first ``limit`` rows of each group, numbered from 1 in column ``rank``.
 
     Spark keeps only each task's first rows before the shuffle, but only up to a threshold. Beyond it, a salted pass
     does the same pruning.
@@ -110,6 +111,10 @@ def first_per_group(
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest ``order``. Tasks reduce their own rows first, so hot keys are cheap."""
-    others = ", ".join(quote(name) for name in df.columns if name not in keys)
-    latest = F.max_by(F.expr(f"struct({others})"), F.struct(*map(column, order))).alias("__row")
-    return select_columns(df.groupBy(*map(quote, keys)).agg(latest).select("*", "__row.*"), df.columns)
+    newest_first = [column(name).desc() for name in order]
+    return first_per_group(df, list(map(column, keys)), newest_first, 1, "__place").drop("__place")
+
+
+def one_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row of each key, where a key's rows are copies. On wide rows, it is twice as fast as ``dropDuplicates``."""
+    return latest_per_key(df, [key], [key])

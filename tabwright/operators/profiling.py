@@ -22,6 +22,9 @@ from tabwright.runtime import small_table
 CONTROL = "ctl"
 TEST = "test"
 FEATURE_KEYS = ("column_name", "slot", "category")
+PROFILE_SCHEMA = (
+    "column_name string, slot int, category string, count long, mean double, stddev double, min double, max double"
+)
 
 
 def with_prefix(profile: DataFrame, prefix: str) -> DataFrame:
@@ -36,8 +39,7 @@ def _profile_table(spark: SparkSession, summary: TableSummary) -> DataFrame:
         for name, counts in summary.categories.items()
         for slot, (category, ones) in enumerate(counts.items(), 1)
     ]
-    statistics = "count long, mean double, stddev double, min double, max double"
-    return small_table(spark, rows, f"column_name string, slot int, category string, {statistics}")
+    return small_table(spark, rows, PROFILE_SCHEMA)
 
 
 def profile(df: DataFrame, exclude: Collection[str] = (), top: int = TOP_CATEGORIES) -> DataFrame:

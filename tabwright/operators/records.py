@@ -46,8 +46,9 @@ def from_envelopes(envelopes: DataFrame, schema: StructType) -> DataFrame:
 
 
 def first_record(df: DataFrame, key: str) -> DataFrame:
-    """The row with the smallest key. Each task offers its own smallest; nothing is sorted."""
-    return df.orderBy(column(key)).limit(1)
+    """One row with the smallest key. Finding that key first lets the scan skip the other columns of most files."""
+    smallest = df.agg(F.min(column(key))).first()[0]
+    return df.where(column(key).eqNullSafe(smallest)).orderBy(column(key)).limit(1)
 
 
 def columnar_payloads(
@@ -60,7 +61,8 @@ def columnar_payloads(
     """
     rows = F.col("rows")
     payload = F.struct(*[rows["row"][name].alias(name) for name in df.columns])
-    text = F.concat(F.lit('{"payload":'), to_json(payload, keep_nulls=True), F.lit(f',"df_schema":{df.schema.json()}}}'))
+    schema_member = F.lit(f',"df_schema":{df.schema.json()}}}')
+    text = F.concat(F.lit('{"payload":'), to_json(payload, keep_nulls=True), schema_member)
     return (
         with_row_number(df.select(column(key).alias("key"), row_struct(df).alias("row")), "place", "key", cuts=cuts)
         .groupBy(F.expr(f"(place - 1) DIV {batch_rows} + 1").alias("batch_no"))

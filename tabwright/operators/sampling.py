@@ -31,5 +31,6 @@ def sample_per_class(
     """
     order = [draw(key, "class sample", seed), column(key)]
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[column(label).cast("int")]
-    drawn = first_per_group(df.where(column(label).isin(*sizes)), [column(label)], order, max(sizes.values()), "draw_no")
+    eligible = df.where(column(label).isin(*sizes))
+    drawn = first_per_group(eligible, [column(label)], order, max(sizes.values()), "draw_no")
     return drawn.where(F.col("draw_no") <= size)

@@ -55,33 +55,39 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return shuffled.unionByName(rows.where(hot).join(F.broadcast(lookup.where(hot)), key, how))
 
 
-def _salted(df: DataFrame, key: str, spread: list, replicated: list) -> DataFrame:
-    """Add ``__salt``: one of many for ``spread`` keys, each of them for ``replicated`` keys, and 0 for the rest.
+def _salted(crowded: DataFrame, other: DataFrame, key: str, keys: list) -> tuple[DataFrame, DataFrame]:
+    """Both tables with a ``__salt``: rows of the hot ``keys`` get one of many in ``crowded`` and each in ``other``.
 
-    The salt is the row's input partition, which also separates exact copies and stays the same when a task is retried.
+    The salt is the row's partition, which also separates exact copies and stays the same when a task is retried.
     """
-    salts = SALTS_PER_TASK * shuffle_width(df.sparkSession)
-    own = F.when(is_among(key, spread), F.spark_partition_id() % salts).otherwise(0) if spread else F.lit(0)
-    df = df.withColumn("__salt", own)
-    if not replicated:
-        return df
-    every = F.when(is_among(key, replicated), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array("__salt"))
-    return df.withColumn("__salt", F.explode(every))
+    hot, salts = is_among(key, keys), SALTS_PER_TASK * shuffle_width(crowded.sparkSession)
+    return (
+        crowded.withColumn("__salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0)),
+        other.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))),
+    )
+
+
+def _left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), key, "left")
+    keys = hot_keys(left, key)
+    if not keys:
+        return left.join(right, key, "left")
+    left, right = _salted(left, right, key, keys)
+    return left.join(right, [key, "__salt"], "left").drop("__salt")
 
 
 def balanced_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join in which either side may repeat keys and have hot ones.
 
-    A key that is hot on the right has its left rows replicated. Such a key certainly has a match, so replicas that
-    meet no row under their salt are discarded.
+    A key that is hot on the right turns a single left row into very many, even if the right side is small enough to
+    broadcast. Such keys certainly have a match, so they get a salted inner join over a fixed number of tasks.
     """
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), key, "left")
     right = right.where(column(key).isNotNull())
-    hot_on_left = hot_keys(left, key)
-    hot_on_right = [value for value in hot_keys(right, key) if value not in hot_on_left]
-    if not hot_on_left and not hot_on_right:
-        return left.join(right, key, "left")
-    marked = _salted(right, key, hot_on_right, hot_on_left).withColumn("__matched", F.lit(True))
-    joined = _salted(left, key, hot_on_left, hot_on_right).join(marked, [key, "__salt"], "left")
-    return joined.where(F.col("__matched") | ~is_among(key, hot_on_right)).drop("__salt", "__matched")
+    keys = hot_keys(right, key)
+    if not keys:
+        return _left_join(left, right, key)
+    hot, tasks = is_among(key, keys), shuffle_width(left.sparkSession)
+    many, few = _salted(right.where(hot).repartition(SALTS_PER_TASK * tasks), left.where(hot), key, keys)
+    fanned_out = few.join(many.repartition(tasks, column(key), "__salt").hint("merge"), [key, "__salt"]).drop("__salt")
+    return _left_join(left.where(~hot), right.where(~hot), key).unionByName(fanned_out)

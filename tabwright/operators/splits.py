@@ -38,13 +38,14 @@ def _rows_at_ranks(drawn: DataFrame, ranks_in_class: Callable[[int], Sequence[in
                 place = bisect_right(starts, rank) - 1
                 wanted.append((positive, buckets[place].bucket, rank - starts[place]))
 
+    wanted_ranks = small_table(spark, wanted, "positive boolean, bucket long, rank long")
     in_bucket = Window.partitionBy("positive", "bucket").orderBy("draw", "key")
     return (
         drawn.where(F.col("bucket").isin([bucket for _, bucket, _ in wanted]))
         .groupBy("positive", "bucket", "draw", "key")
         .agg(F.count("*").alias("copies"))
         .withColumn("reached", F.sum("copies").over(in_bucket))
-        .join(F.broadcast(small_table(spark, wanted, "positive boolean, bucket long, rank long")), ["positive", "bucket"])
+        .join(F.broadcast(wanted_ranks), ["positive", "bucket"])
         .where("rank >= reached - copies AND rank < reached")
         .select("positive", "draw", "key")
         .collect()
@@ -81,8 +82,11 @@ def stratified_holdout(
         raise ValueError(f"a holdout fraction must lie between 0 and 1, not {fraction}")
     if fraction == 0:
         return F.lit(False)
-    share = Fraction(str(fraction))
-    return _stratified_part(df, key, label, lambda size: [math.floor(size * share + Fraction(1, 2))], purpose, seed) == 0
+
+    def training_start(size: int) -> list[int]:
+        return [math.floor(size * Fraction(str(fraction)) + Fraction(1, 2))]
+
+    return _stratified_part(df, key, label, training_start, purpose, seed) == 0
 
 
 def stratified_split(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column, quote
+from tabwright.functions.columns import quote, text_array
 from tabwright.operators.ordering import first_per_group
 
 TOP_CATEGORIES = 50
@@ -97,7 +97,7 @@ def _unpivot(df: DataFrame, cells: Sequence[str], cell: str, cell_type: str, kee
 
 def with_column_name(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace the position ``column_no`` by the ``column_name`` it stands for."""
-    name = F.lit(list(names)).cast("array<string>")[F.col("column_no")]
+    name = F.expr(f"{text_array(names)}[column_no]")
     return df.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
 
 
@@ -106,12 +106,6 @@ def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
     return _unpivot(df, [_text(name) for name in columns], "category", "string", keep)
 
 
-def count_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, ``category`` and ``row_count`` of every value, null included."""
-    counts = category_cells(df, columns).groupBy("column_no", "category").agg(F.count("*").alias("row_count"))
-    return with_column_name(counts, columns)
-
-
 def measure_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The five statistics per group and ``column_name``, ignoring null and NaN. Also works on a stream."""
     cells = _unpivot(df, [_number(name) for name in columns], "number", "double", by)
@@ -168,7 +162,7 @@ def summarize_with_vocabularies(
 ) -> TableSummary:
     """Summarize under given vocabularies, in their order. Other values count as null and are never shuffled."""
     known = {
-        name: F.when(column(name).cast("string").isin(*categories), column(name))
+        name: F.expr(f"if(array_contains({text_array(categories)}, {_text(name)}), {quote(name)}, null)")
         for name, categories in vocabularies.items()
     }
     longest = max(map(len, vocabularies.values()), default=1)

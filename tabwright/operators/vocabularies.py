@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.naming import indicator_names
+from tabwright.functions.naming import indicator_names, name_token_column
 from tabwright.operators.summary import TOP_CATEGORIES, category_cells, rank_categories, summarize, with_column_name
 from tabwright.runtime import small_table
 
@@ -26,6 +26,26 @@ def vocabulary_table(spark: SparkSession, categories: Mapping[str, Mapping[str,
     return small_table(spark, rows, schema)
 
 
+def name_tokens(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column and lower-cased name ``token``, how many ``spellings`` give it, their rows, and the first of them.
+
+    Several spellings of one token are usually one category in disguise, and each takes a vocabulary slot.
+    """
+    tokens = (
+        category_cells(df, columns)
+        .where("category IS NOT NULL")
+        .groupBy("column_no", "category")
+        .agg(F.count("*").alias("row_count"))
+        .groupBy("column_no", F.lower(name_token_column(F.col("category"))).alias("token"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("row_count").alias("row_count"),
+            F.min("category").alias("first_spelling"),
+        )
+    )
+    return with_column_name(tokens, columns)
+
+
 def _paired_counts(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``old_count`` and ``new_count`` of every value of either table, from one aggregation instead of a join."""
     old_cells = category_cells(old, columns).withColumn("is_new", F.lit(False))

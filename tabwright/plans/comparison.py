@@ -18,7 +18,7 @@ def compare_datasets(
     """Profile two datasets, each defined by SQL over catalog tables, and publish both profiles side by side."""
     aligned = align_schemas(spark.sql(control_sql).drop(*drop), spark.sql(test_sql).drop(*drop))
     for match in aligned.mismatches:
-        log.warning("Cannot compare %s: control has %s, test has %s", match.column_name, match.ctl_type, match.test_type)
+        log.warning("Cannot compare %s (control: %s, test: %s)", match.column_name, match.ctl_type, match.test_type)
     comparison = compare(aligned.control, aligned.test)
     write_comparison_report(comparison, aligned.mismatches, report_folder)
     return comparison

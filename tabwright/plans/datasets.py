@@ -33,7 +33,9 @@ class DatasetPair(NamedTuple):
     recipe: Recipe
 
 
-def learn_recipe(features: DataFrame, roles_path: str, output_folder: str, key: str, exclude: Collection[str]) -> Recipe:
+def learn_recipe(
+    features: DataFrame, roles_path: str, output_folder: str, key: str, exclude: Collection[str]
+) -> Recipe:
     """Fit a recipe by the role list. Saves ``rules``, and ``fields.json``, which tells what became of each field."""
     spark = features.sparkSession
     selection = select_by_role(features, read_roles(spark, roles_path), key, exclude)

@@ -31,7 +31,8 @@ def _combine(tallies: DataFrame) -> TableSummary:
         moments[part.column_name] += Moments(*(part[name] for name in STATISTICS))
         rows[part.column_name] += part.row_count
 
-    counts = tallies.where("NOT is_numeric").groupBy("column_name", "category").agg(F.sum("row_count").alias("row_count"))
+    texts = tallies.where("NOT is_numeric")
+    counts = texts.groupBy("column_name", "category").agg(F.sum("row_count").alias("row_count"))
     categories, null_counts = {}, defaultdict(int)
     for entry in sorted(rank_categories(counts).collect(), key=lambda entry: (entry.column_name, entry.slot)):
         leading = categories.setdefault(entry.column_name, {})

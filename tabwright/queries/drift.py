@@ -9,6 +9,7 @@ from tabwright.queries.tables import CORE_FIELDS, CORE_TEXTS, IDS, KEY, NODE, ba
 from tabwright.runtime import scratch_folder
 from tabwright.sources.intake import sound_rows
 from tabwright.sources.json_records import parse_records
+from tabwright.sources.reports import read_report_profiles
 
 MONTHLY_ACTIVITY = """
     SELECT trunc(date(occurred_at), 'month') AS month,
@@ -27,23 +28,40 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.with_prefix(profiling.profile(activity, exclude=["activity_id", KEY, "agent_note"]), "value")
 
 
-def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    """The next month's profile beside the base month's, which is also published as a report."""
+def _compare_snapshots(spark: SparkSession, folder: str, report_folder: str) -> DataFrame:
     register(spark, folder, "customer_features", "customer_features_next")
     return comparison.compare_datasets(
         spark,
         control_sql="SELECT * FROM customer_features",
         test_sql="SELECT * FROM customer_features_next",
-        report_folder=scratch_folder(spark, "report"),
+        report_folder=report_folder,
         drop=[KEY],
     )
 
 
+def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The next month's profile beside the base month's, which is also published as a report."""
+    return _compare_snapshots(spark, folder, scratch_folder(spark, "report"))
+
+
+def published_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Both months' profiles as a reader of the published report's CSV files gets them."""
+    report_folder = scratch_folder(spark, "report")
+    _compare_snapshots(spark, folder, report_folder)
+    return read_report_profiles(spark, report_folder)
+
+
 def compare_by_node(spark: SparkSession, folder: str) -> DataFrame:
     """Both months' numeric profiles within each network node, to locate a broken or drifting feed."""
     return profiling.compare_groups(base_month(spark, folder), next_month(spark, folder), [NODE], exclude=[KEY])
 
 
+def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The dataset that ``MONTHLY_ACTIVITY`` defines: three activity features per customer and month."""
+    register(spark, folder, "account_activity")
+    return spark.sql(MONTHLY_ACTIVITY)
+
+
 def compare_activity_months(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's profile of customer activity beside that of the month before."""
     register(spark, folder, "account_activity")

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable
 
+from tabwright.operators.summary import STATISTICS
 from tabwright.queries.shared_sql import (
     SHARED_NUMBER_TYPES,
     SOUND_RECORDS,
     category_cells,
+    listed,
     number_cells,
     ranked_categories,
     statistics,
@@ -43,6 +45,11 @@ PROFILE_COLUMNS = _profile(
 
 COMPARE_DATASETS = _comparison("customer_features_next", SHARED_NUMBER_TYPES, ["node", *CORE_TEXTS])
 
+PUBLISHED_PROFILES = f"""
+    SELECT unnest(['ctl', 'test']) AS side, column_name, slot, category,
+           {listed(f'unnest([ctl_{name}, test_{name}]) AS "{name}"' for name in STATISTICS)}
+    FROM ({COMPARE_DATASETS})"""
+
 COMPARE_SERVING_TO_TRAINING = _comparison(SOUND_RECORDS, CORE_NUMBERS, CORE_TEXTS)
 
 COMPARE_BY_NODE = f"""
@@ -51,11 +58,13 @@ COMPARE_BY_NODE = f"""
           UNION ALL FROM {number_cells("customer_features_next", SHARED_NUMBER_TYPES, "node, true AS is_test,")})
     GROUP BY node, column_name"""
 
+MONTHLY_ACTIVITY = """
+    SELECT date_trunc('month', occurred_at)::DATE AS month, customer_key, count(*) AS activity_count,
+           sum(amount)::DECIMAL(22, 2) AS amount_total, sum(duration_s)::BIGINT AS contact_seconds
+    FROM account_activity GROUP BY 1, 2"""
+
 COMPARE_ACTIVITY_MONTHS = f"""
-    WITH monthly AS (
-        SELECT date_trunc('month', occurred_at) AS first_day, count(*) AS activity_count,
-               sum(amount) AS amount_total, sum(duration_s) AS contact_seconds
-        FROM account_activity GROUP BY first_day, customer_key),
+    WITH monthly AS (SELECT *, month AS first_day FROM ({MONTHLY_ACTIVITY})),
     cells AS {number_cells("monthly", ["activity_count", "amount_total", "contact_seconds"], "first_day,")}
     SELECT *
     FROM (SELECT strftime(first_day + INTERVAL 1 MONTH, '%Y-%m') AS test_month, column_name, {statistics("ctl")}
@@ -74,9 +83,11 @@ VOCABULARY_COVERAGE = f"""
     GROUP BY column_name"""
 
 COMPARE_VOCABULARIES = f"""
-    SELECT column_name, category, if(o.slot <= 50, o.slot, NULL) AS old_slot, if(n.slot <= 50, n.slot, NULL) AS new_slot,
+    SELECT column_name, category,
+           if(o.slot <= 50, o.slot, NULL) AS old_slot, if(n.slot <= 50, n.slot, NULL) AS new_slot,
            coalesce(o.row_count, 0) AS old_count, coalesce(n.row_count, 0) AS new_count,
            CASE WHEN old_slot IS NULL THEN 'added' WHEN new_slot IS NULL THEN 'dropped'
                 WHEN old_slot = new_slot THEN 'same' ELSE 'moved' END AS change_kind
-    FROM {_OLD_RANKS} o FULL JOIN {ranked_categories("customer_features_next", CORE_TEXTS)} n USING (column_name, category)
+    FROM {_OLD_RANKS} o
+    FULL JOIN {ranked_categories("customer_features_next", CORE_TEXTS)} n USING (column_name, category)
     WHERE o.slot <= 50 OR n.slot <= 50"""

@@ -6,7 +6,8 @@ INGEST_FEATURE_CSV = f"SELECT * FROM {PARSED_LINES}"
 
 INFER_CSV_SCHEMA = f"""
     WITH lines AS MATERIALIZED {CSV_CELLS},
-    header AS (SELECT cells FROM lines WHERE line_no = 1 GROUP BY line_text, cells ORDER BY count(*) DESC, line_text LIMIT 1),
+    header AS (
+        SELECT cells FROM lines WHERE line_no = 1 GROUP BY line_text, cells ORDER BY count(*) DESC, line_text LIMIT 1),
     names AS (SELECT generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS column_name FROM header),
     judged AS (
         SELECT generate_subscripts(cells, 1)::INT AS column_no, unnest(cells) AS cell

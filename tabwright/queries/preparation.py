@@ -1,9 +1,10 @@
 """Applying rules: each kind on its own, and all together into model-ready tables."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import text_array
 from tabwright.functions.naming import indicator_names
 from tabwright.models.examples import raw_examples
 from tabwright.operators import encoding, scaling
@@ -79,12 +80,13 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """For each category field of the next month, the name of the indicator that is 1 under the base vocabulary."""
     vocabularies = summarize(base_month(spark, folder), categorical=CATEGORIES).vocabularies
     wide = encoding.one_hot(next_month(spark, folder).select(KEY, *CATEGORIES), vocabularies)
-    names = dict.fromkeys(CATEGORIES, ()) | indicator_names(vocabularies)
-    hot = [
-        F.lit([None, *names[source]]).cast("array<string>")[encoding.active_slot(names[source])].alias(f"{source}_hot")
-        for source in CATEGORIES
-    ]
-    return wide.select(KEY, *CATEGORIES, *hot)
+    names = indicator_names(vocabularies)
+
+    def hot(source: str) -> Column:
+        slot = encoding.vocabulary_slot(source, vocabularies.get(source, []))
+        return F.get(F.expr(text_array(names.get(source, []))), slot - 1).alias(f"{source}_hot")
+
+    return wide.select(KEY, *CATEGORIES, *map(hot, CATEGORIES))
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,9 +125,8 @@ def prepare_without_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return view.withColumnRenamed(CHURNED, "y_true")
 
 
-def build_modeling_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table that the delivered CSV files, the targets and the field roles give, as it was written."""
-    written, recipe = datasets.build_modeling_dataset(
+def _dataset_from_deliveries(spark: SparkSession, folder: str) -> datasets.ModelingDataset:
+    return datasets.build_modeling_dataset(
         spark,
         features_path=table_path(folder, "feature_csv_lines"),
         targets_path=table_path(folder, "customer_targets"),
@@ -136,6 +137,16 @@ def build_modeling_dataset(spark: SparkSession, folder: str) -> DataFrame:
         fields=CORE_FIELDS,
         archived=True,
     )
+
+
+def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The written training table in full width: key, numbers, flags, ``enc_`` and ``flg_`` columns, and targets."""
+    return _dataset_from_deliveries(spark, folder).table
+
+
+def build_modeling_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table that the delivered CSV files, the targets and the field roles give, folded into slots."""
+    written, recipe = _dataset_from_deliveries(spark, folder)
     without_values = set(recipe.rules.numeric) - set(recipe.rules.means)
     return role_view(written.drop(*without_values), recipe.rules, DELIVERY_LAYOUT)
 

@@ -38,7 +38,8 @@ IMPUTE_CATEGORICAL = f"""
 
 def _filled_with_null_competing(name: str) -> str:
     winner = mode("customer_features", name)
-    null_wins = f"(SELECT count(*) FILTER ({name} IS NULL) > count(*) FILTER ({name} = {winner}) FROM customer_features)"
+    nulls, leaders = f"count(*) FILTER ({name} IS NULL)", f"count(*) FILTER ({name} = {winner})"
+    null_wins = f"(SELECT {nulls} > {leaders} FROM customer_features)"
     return f"coalesce({name}, CASE WHEN {null_wins} THEN 'None' ELSE {winner} END) AS {name}"
 
 
@@ -51,7 +52,8 @@ IMPUTE_NUMERIC = f"""
 
 
 def _hot(name: str) -> str:
-    return f"(SELECT indicator_name FROM names WHERE column_name = '{name}' AND category = {name}::VARCHAR) AS {name}_hot"
+    matches = f"column_name = '{name}' AND category = {name}::VARCHAR"
+    return f"(SELECT indicator_name FROM names WHERE {matches}) AS {name}_hot"
 
 
 ONE_HOT = f"""
@@ -106,10 +108,12 @@ _INDICATOR_LISTS = " || ".join(f"[(known = {name})::DOUBLE FOR known IN {name}_v
 SPLIT_FEATURES_LABEL = f"""
     WITH once AS MATERIALIZED (SELECT DISTINCT ON (customer_key) * FROM customer_features),
          filled AS MATERIALIZED (
-             SELECT customer_key, {mode_filled("once", CORE_TEXTS)}, {mean_filled("once", BASE_NUMBER_TYPES)} FROM once),
+             SELECT customer_key, {mode_filled("once", CORE_TEXTS)}, {mean_filled("once", BASE_NUMBER_TYPES)}
+             FROM once),
          vectors AS (
              SELECT customer_key,
-                    [x FOR x IN [{listed(map(number, BASE_NUMBER_TYPES))}] IF x IS NOT NULL] || {_INDICATOR_LISTS} AS features
+                    [x FOR x IN [{listed(map(number, BASE_NUMBER_TYPES))}] IF x IS NOT NULL]
+                    || {_INDICATOR_LISTS} AS features
              FROM (SELECT *, {_VOCABULARY_LISTS} FROM filled))
     SELECT customer_key, y_true, len(features)::INT AS feature_count, features
     FROM vectors JOIN {CUSTOMERS} USING (customer_key)"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.operators import records
 from tabwright.operators.imputation import fill_gaps, learn_modes
 from tabwright.operators.lookups import rows_of_ids
+from tabwright.operators.ordering import one_per_key, range_cuts
 from tabwright.operators.schemas import columns_by_type
 from tabwright.operators.summary import summarize
 from tabwright.plans import exports
@@ -36,7 +37,7 @@ def rows_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def scoring_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer of the next month as a self-describing JSON record, beside what decoding it gives."""
-    customers = next_month(spark, folder).select(*CORE_FIELDS.names).distinct()
+    customers = one_per_key(next_month(spark, folder).select(*CORE_FIELDS.names), KEY)
     return records.from_envelopes(records.to_envelopes(customers), customers.schema)
 
 
@@ -65,4 +66,5 @@ def export_scoring_records(spark: SparkSession, folder: str) -> DataFrame:
 def columnar_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The base month's customers, categories filled, as column-wise JSON payloads of 1,000 in key order."""
     features = base_month(spark, folder).select(*CORE_FIELDS.names)
-    return records.columnar_payloads(fill_gaps(features.dropDuplicates([KEY]), _base_modes(features)), KEY)
+    customers = fill_gaps(one_per_key(features, KEY), _base_modes(features))
+    return records.columnar_payloads(customers, KEY, cuts=range_cuts(features, KEY))

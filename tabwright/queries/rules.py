@@ -6,8 +6,8 @@ from tabwright.operators.imputation import learn_means, learn_modes
 from tabwright.operators.rules import fit_rules_by_type
 from tabwright.operators.scaling import learn_scalers
 from tabwright.operators.schemas import columns_by_type
-from tabwright.operators.summary import summarize
-from tabwright.operators.vocabularies import estimate_categories, vocabulary_table
+from tabwright.operators.summary import Moments, summarize
+from tabwright.operators.vocabularies import estimate_categories, name_tokens, vocabulary_table
 from tabwright.plans import refresh
 from tabwright.queries.tables import CATEGORIES, CORE_NUMBERS, CORE_TEXTS, IDS, base_month, table, table_path
 from tabwright.runtime import scratch_folder, small_table
@@ -56,6 +56,11 @@ def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary_table(spark, summary.categories)
 
 
+def sanitize_token(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name token of the category fields, with how many spellings would compete for its indicator name."""
+    return name_tokens(base_month(spark, folder), CATEGORIES)
+
+
 def fit_scaler(spark: SparkSession, folder: str) -> DataFrame:
     """The mean and sample standard deviation of every numeric column of the wide household table."""
     households = table(spark, folder, "household_attributes")
@@ -76,7 +81,8 @@ def refresh_rules(spark: SparkSession, folder: str) -> DataFrame:
     for month in ("customer_features", "customer_features_next"):
         others = set(table(spark, folder, month).columns) - {*CORE_NUMBERS, *CORE_TEXTS}
         summary = refresh.refresh_rules(spark, table_path(folder, month), month, rule_folder, others)
-    rows = [(name, 0, None, found.count, found.mean, found.stddev) for name, found in summary.moments.items()]
+    moments = dict.fromkeys(CORE_NUMBERS, Moments()) | summary.moments
+    rows = [(name, 0, None, found.count, found.mean, found.stddev) for name, found in moments.items()]
     for name, counts in summary.categories.items():
         rows += [(name, slot, category, count, None, None) for slot, (category, count) in enumerate(counts.items(), 1)]
     schema = "column_name string, slot int, category string, value_count long, mu double, sigma double"
@@ -85,5 +91,6 @@ def refresh_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 most frequent values of the activity codes, counted by sketches."""
-    estimates = vocabulary_table(spark, estimate_categories(table(spark, folder, "account_activity"), ACTIVITY_CATEGORIES))
+    activity = table(spark, folder, "account_activity")
+    estimates = vocabulary_table(spark, estimate_categories(activity, ACTIVITY_CATEGORIES))
     return estimates.selectExpr("column_name", "slot", "category", "row_count AS estimated_count")

@@ -35,6 +35,11 @@ FIT_VOCABULARY = f"""
               FROM named JOIN entries e ON e.column_name = named.column_name AND e.slot = named.slot + 1))
     SELECT column_name, slot, category, row_count, indicator_name FROM entries JOIN named USING (column_name, slot)"""
 
+SANITIZE_TOKEN = f"""
+    SELECT column_name, lower(regexp_replace(regexp_replace(category, '[+$]', '', 'g'), '[ .-]', '_', 'g')) AS token,
+           count(DISTINCT category) AS spellings, count(*) AS row_count, min(category) AS first_spelling
+    FROM {category_cells("customer_features", CATEGORIES)} WHERE category IS NOT NULL GROUP BY column_name, token"""
+
 FIT_SCALER = f"""
     SELECT column_name, count(x) AS value_count, avg(x) AS mu, stddev_samp(x) AS sigma
     FROM {number_cells("household_attributes", [f"num_{place:03}" for place in range(1, 41)])} GROUP BY 1"""

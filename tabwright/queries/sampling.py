@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import balance, sampling, splits
+from tabwright.operators.ordering import one_per_key
 from tabwright.operators.targets import true_classes
 from tabwright.queries.tables import (
     CHURNED,
@@ -16,7 +17,6 @@ from tabwright.queries.tables import (
     churn_classes,
     labelled_customers,
     next_month,
-    store_labelled_customers,
     targets,
 )
 from tabwright.runtime import materialize
@@ -34,7 +34,7 @@ def sample_to_size(spark: SparkSession, folder: str) -> DataFrame:
     customers = features.select(KEY).distinct().count()
 
     def sample(size: int) -> DataFrame:
-        drawn = sampling.sample_to_size(features, KEY, size, key_count=customers).distinct()
+        drawn = one_per_key(sampling.sample_to_size(features, KEY, size, key_count=customers), KEY)
         return drawn.select(F.lit(size).cast("long").alias("wanted_rows"), "*")
 
     return reduce(DataFrame.union, map(sample, SAMPLE_SIZES))
@@ -48,7 +48,7 @@ def sample_per_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Who is in the training table and who is in the holdout table, which has exactly a tenth of each class."""
-    training, holdout = splits.stratified_split(spark.read.parquet(store_labelled_customers(spark, folder)), KEY, CHURNED)
+    training, holdout = splits.stratified_split(labelled_customers(spark, folder), KEY, CHURNED)
     members = [KEY, f"{CHURNED} AS y_true"]
     return training.selectExpr(*members, "false AS in_holdout").union(holdout.selectExpr(*members, "true"))
 

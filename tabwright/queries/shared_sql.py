@@ -56,7 +56,8 @@ def statistics(prefix: str, value: str = "x") -> str:
 
 
 def mode(fit: str, name: str) -> str:
-    return f"(SELECT {name} FROM {fit} WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, {name}::VARCHAR LIMIT 1)"
+    order = f"count(*) DESC, {name}::VARCHAR"
+    return f"(SELECT {name} FROM {fit} WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY {order} LIMIT 1)"
 
 
 def mode_filled(fit: str, columns: Iterable[str]) -> str:

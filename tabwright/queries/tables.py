@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tabwright.functions.columns import is_numeric, is_text
+from tabwright.operators.ordering import one_per_key
 from tabwright.operators.targets import true_classes, with_labels
 from tabwright.runtime import scratch_folder
 
@@ -90,7 +91,7 @@ def churn_classes(spark: SparkSession, folder: str, carry: Sequence[str] = ()) -
 
 def labelled_customers(spark: SparkSession, folder: str, fields: Sequence[str] = ("*",)) -> DataFrame:
     """Each customer of the base month once, with the given fields and both 0/1 targets."""
-    customers = base_month(spark, folder).select(*fields).dropDuplicates([KEY])
+    customers = one_per_key(base_month(spark, folder).select(*fields), KEY)
     return with_labels(customers, targets(spark, folder), KEY, TARGETS)
 
 

@@ -6,25 +6,24 @@ indicators into one ``<field>_slot``, the rank of the indicator that is 1, and s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.naming import SCALED_PREFIX, indicator_names
-from tabwright.operators.encoding import active_slot
+from tabwright.operators.encoding import active_slot, vocabulary_slot
 from tabwright.operators.rules import Rules
 
 
-def _slots(rules: Rules) -> dict[str, Column]:
-    names = indicator_names(rules.vocabularies)
-    return {f"{source}_slot": active_slot(names.get(source, [])) for source in rules.categorical}
-
-
 def scaled_view(prepared: DataFrame, rules: Rules, leading: Sequence[str], scaled: Sequence[str]) -> DataFrame:
-    """The ``leading`` columns, all slots, and the ``scl_`` columns of ``scaled``, null where no scaler was learned."""
-    slots = [slot.alias(name) for name, slot in _slots(rules).items()]
-    wanted = [SCALED_PREFIX + name for name in scaled]
+    """The ``leading`` columns, all slots, and the ``scl_`` columns of ``scaled``, null where no scaler was learned.
+
+    The table still has its filled source columns, so a slot is the one lookup from which its indicators derive.
+    """
+    vocabularies = {name: rules.vocabularies.get(name, []) for name in rules.categorical}
+    slots = [vocabulary_slot(name, vocabulary).alias(f"{name}_slot") for name, vocabulary in vocabularies.items()]
     present = set(prepared.columns)
+    wanted = [SCALED_PREFIX + name for name in scaled]
     return prepared.select(
         *leading, *slots, *[name if name in present else F.expr(f"double(null) AS {name}") for name in wanted]
     )
@@ -33,5 +32,7 @@ def scaled_view(prepared: DataFrame, rules: Rules, leading: Sequence[str], scale
 def role_view(training: DataFrame, rules: Rules, layout: str) -> DataFrame:
     """A role-driven table in a fixed layout. A column is null if the role list does not yield it."""
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(layout)}
-    values = {name: F.col(name) for name in training.columns if name in types} | _slots(rules)
+    indicators = indicator_names(rules.vocabularies)
+    values = {name: F.col(name) for name in training.columns if name in types}
+    values |= {f"{name}_slot": active_slot(indicators.get(name, [])) for name in rules.categorical}
     return training.select(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()])

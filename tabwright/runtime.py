@@ -85,6 +85,10 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    return df.hint("broadcast") if fits_broadcast(df) else df
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A table of a few rules or statistics. Going through Arrow makes it a local relation that needs no tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -92,6 +96,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """Compute a result of a few rows, such as one per column, once and keep it as a ``small_table``."""
+    return small_table(df.sparkSession, df.collect(), df.schema)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

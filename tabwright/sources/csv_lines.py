@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from tabwright.functions.columns import is_numeric, is_text, quote, with_computed
+from tabwright.functions.columns import any_of, is_numeric, is_text, quote, with_computed
 from tabwright.functions.csv_cells import NUMBER_PATTERN, parse_number, split_cells
-from tabwright.runtime import default_settings, fits_broadcast, materialize, small_table
+from tabwright.runtime import broadcast_if_small, default_settings, materialize, small_table
 from tabwright.sources.intake import HEADER_MISMATCH, HEADER_OK, OK, RAW_TEXT, STATUS, Intake, write_intake
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def number_lines(splits: DataFrame) -> DataFrame:
         .select("file_name", "split_start", (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift")),
         "line-counts",
     )
-    return placed.join(F.broadcast(shifts) if fits_broadcast(shifts) else shifts, ["file_name", "split_start"]).select(
+    return placed.join(broadcast_if_small(shifts), ["file_name", "split_start"]).select(
         "file_name", F.expr("position + shift AS line_no"), "delivered_at", "line_text"
     )
 
@@ -92,7 +92,7 @@ def parse_lines(lines: DataFrame, fields: StructType, key: str) -> DataFrame:
     status = (
         F.when(F.col("line_no") == 1, header)
         .when(F.expr(f"__cells IS NULL OR size(__cells) <> {len(fields)}"), "bad_shape")
-        .when(F.expr(f"true IN ({', '.join(['false', *misfits])})"), "bad_number")
+        .when(any_of(misfits), "bad_number")
         .when(F.col("__record")[key].isNull(), "no_key")
         .otherwise(OK)
     )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tabwright.functions.columns import column, is_floating, is_text, quote, with_computed
-from tabwright.functions.json_text import MICROSECOND_TIMESTAMPS, STRICT_SYNTAX, member_texts, to_json, writing_options
+from tabwright.functions.columns import any_of, column, is_floating, is_text, quote, with_computed
+from tabwright.functions.json_text import MICROSECOND_TIMESTAMPS, STRICT_SYNTAX, sole_object, to_json, writing_options
 from tabwright.operators.records import envelope, row_struct
 from tabwright.sources import files
 from tabwright.sources.intake import OK, RAW_TEXT, STATUS
@@ -53,8 +53,6 @@ def read_sample_record(spark: SparkSession, folder: str) -> DataFrame:
 
 def _value(field: StructField) -> str:
     name = quote(field.name)
-    if is_text(field.dataType):
-        return f"__texts.{name}"
     if is_floating(field.dataType):
         return f"if(__texts.{name} = 'NaN', cast('NaN' AS {field.dataType.simpleString()}), __typed.{name})"
     return f"__typed.{name}"
@@ -67,22 +65,27 @@ def parse_records(records: DataFrame, fields: StructType, key: str, text: str =
     fields must hold null or a value of their type, and floating-point fields also take the string ``"NaN"``. Works on
     batches and streams.
 
-    A typed read alone cannot tell a misfit from an absent member, so members are also read as text.
+    A clean record is parsed once. Any other is also read as text, which tells a misfit from an absent member.
     """
-    typed_fields = StructType([field for field in fields if not is_text(field.dataType)])
-    misfits = [f"__texts.{quote(field.name)} IS NOT NULL AND {_value(field)} IS NULL" for field in typed_fields]
+    raw, unclean = column(text), F.col("__clean").isNull()
+    texts = StructType([StructField(name, StringType()) for name in fields.names])
+    parsed = records.withColumn("__clean", sole_object(raw, fields)).withColumns(
+        {
+            "__texts": F.when(unclean, sole_object(raw, texts)),
+            "__typed": F.coalesce("__clean", F.from_json(raw, fields, STRICT_SYNTAX)),
+        }
+    )
+    misfits = [
+        f"__texts.{quote(field.name)} IS NOT NULL AND {_value(field)} IS NULL"
+        for field in fields
+        if not is_text(field.dataType)
+    ]
     status = (
-        F.when(F.col("__texts").isNull(), "not_object")
-        .when(F.expr(f"true IN ({', '.join(['false', *misfits])})"), "bad_type")
+        F.when(unclean & F.col("__texts").isNull(), "not_object")
+        .when(unclean & any_of(misfits), "bad_type")
         .when(F.expr(_value(fields[key])).isNull(), "no_key")
         .otherwise(OK)
     )
-    parsed = records.withColumns(
-        {
-            "__texts": member_texts(column(text), fields.names),
-            "__typed": F.from_json(column(text), typed_fields, STRICT_SYNTAX),
-        }
-    )
     return with_computed(parsed, STATUS, status).selectExpr(
         *[quote(name) for name in records.columns if name != text],
         STATUS,

@@ -3,13 +3,16 @@
 from collections.abc import Iterable, Sequence
 from html import escape
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwright.operators.profiling import CONTROL, TEST, side_of
+from tabwright.operators.profiling import CONTROL, PROFILE_SCHEMA, TEST, side_of
 from tabwright.operators.schemas import ColumnMatch
 from tabwright.runtime import run_concurrently, small_table
 from tabwright.sources import files
-from tabwright.sources.tables import write_csv
+from tabwright.sources.tables import read_csv, write_csv
+
+PROFILES = {CONTROL: "control_profile", TEST: "test_profile"}
 
 
 def _cell(value: object) -> str:
@@ -32,8 +35,7 @@ def write_comparison_report(comparison: DataFrame, mismatches: Sequence[ColumnMa
     spark = comparison.sparkSession
     rows = sorted(comparison.collect(), key=lambda row: (row.column_name, row.slot))
     ordered = small_table(spark, rows, comparison.schema).coalesce(1)
-    names = {CONTROL: "control_profile", TEST: "test_profile"}
-    run_concurrently(spark, lambda side: write_csv(side_of(ordered, side), f"{folder}/{names[side]}"), names)
+    run_concurrently(spark, lambda side: write_csv(side_of(ordered, side), f"{folder}/{PROFILES[side]}"), PROFILES)
     page = (
         '<!DOCTYPE html>\n<meta charset="utf-8">\n<title>Dataset comparison</title>\n'
         "<style>table { border-collapse: collapse } td, th { border: 1px solid; white-space: pre-wrap }</style>\n"
@@ -41,3 +43,13 @@ def write_comparison_report(comparison: DataFrame, mismatches: Sequence[ColumnMa
         + _html_table("Columns that could not be compared", ColumnMatch._fields, mismatches)
     )
     files.write_text(spark, f"{folder}/comparison.html", page)
+
+
+def read_report_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Both CSV profiles of a report as one typed table, told apart by ``side``."""
+    control, test = (
+        read_csv(spark, f"{folder}/{name}", PROFILE_SCHEMA, multi_line=True).select(F.lit(side).alias("side"), "*")
+        for side, name in PROFILES.items()
+    )
+    # CSV reads the empty category as null, but only numeric columns, in slot 0, have no category.
+    return control.union(test).withColumn("category", F.expr("if(slot = 0, null, nvl(category, ''))"))

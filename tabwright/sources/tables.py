@@ -26,10 +26,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``write_table`` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, run_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)))
+    written = run_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+    return dict(zip(tables, written))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read well-formed, headed CSV files, inferring types unless a schema is given.
 
     With ``multi_line``, quoted cells may hold line breaks, but files cannot be split among tasks. For deliveries that

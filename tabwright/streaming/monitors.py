@@ -9,7 +9,7 @@ from tabwright.operators.metrics import CELLS, align_predictions, confusion_coun
 from tabwright.operators.ordering import latest_per_key
 from tabwright.operators.profiling import join_profiles
 from tabwright.operators.summary import measure_numbers
-from tabwright.runtime import materialize, small_table
+from tabwright.runtime import materialize, pinned
 from tabwright.sources import files
 from tabwright.sources.intake import sound_rows
 from tabwright.sources.json_records import parse_records
@@ -64,8 +64,7 @@ def start_daily_profile(
     spark = records.sparkSession
     fields = files.read_schema(spark, schema_path)
     numeric = [field.name for field in fields if is_numeric(field.dataType) and field.name != key]
-    expected = measure_numbers(control, numeric)
-    expected = small_table(spark, expected.collect(), expected.schema)
+    expected = pinned(measure_numbers(control, numeric))
     table = daily_profile(spark, folder)
 
     def handle_batch(changed_days: DataFrame, batch_id: int) -> None:

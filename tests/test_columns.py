@@ -11,7 +11,8 @@ from tests.support import NAN, assert_same_rows
 
 
 def test_columns_are_classified_by_type_and_content(table):
-    df = table("id long, n float, gone double, s string, flag boolean, tags array<string>", [(1, 1.0, NAN, "", None, [])])
+    schema = "id long, n float, gone double, s string, flag boolean, tags array<string>"
+    df = table(schema, [(1, 1.0, NAN, "", None, [])])
     kinds = [(found.kind, found.present_count) for found in classify_columns(df, ["id", "unknown"])]
     assert kinds == [("excluded", 1), ("numeric", 1), ("empty", 0), ("categorical", 1), ("other", 0), ("other", 1)]
 
@@ -40,7 +41,8 @@ def test_roles_are_resolved_by_first_line_type_and_exact_name(table):
 
 
 def test_role_lists_are_read_from_csv_exactly(spark, tmp_path):
-    (tmp_path / "roles.csv").write_text('\N{BYTE ORDER MARK}field_nm,type\r\n"a,b",cat\r\n c,num \r\nd,\r\n,num\r\nd,num\r\n')
+    lines = ["\N{BYTE ORDER MARK}field_nm,type", '"a,b",cat', " c,num ", "d,", ",num", "d,num"]
+    (tmp_path / "roles.csv").write_text("\r\n".join(lines))
     assert read_roles(spark, str(tmp_path / "roles.csv")) == {"a,b": "cat", " c": "num ", "d": None}
     (tmp_path / "bare.csv").write_text("a,cat\n")
     with pytest.raises(BrokenFileError, match="header"):
@@ -62,7 +64,8 @@ def test_attached_targets_multiply_and_default_to_zero(features, targets):
     attached = attach_targets(features, targets, "id")
     assert attached.columns == ["id", "x", "has_target", "won"]
     unmatched = [(2, 0.5, False, 0), (2, 0.5, False, 0), (4, 2.5, False, 0)]
-    assert_same_rows(attached, [(1, None, True, 1), (1, None, True, 0), (3, 1.5, True, 0), (3, 1.5, True, 0), *unmatched])
+    matched = [(1, None, True, 1), (1, None, True, 0), (3, 1.5, True, 0), (3, 1.5, True, 0)]
+    assert_same_rows(attached, matched + unmatched)
 
 
 def test_labels_never_multiply_rows(features, targets):

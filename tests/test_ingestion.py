@@ -134,7 +134,8 @@ def test_csv_files_are_ingested_with_inferred_types(spark, tmp_path, caplog):
         intake = ingest_csv(spark, str(landing), str(tmp_path / "out"), "id")
     assert intake.fields.simpleString() == "struct<id:int,price:double>"
     assert_same_rows(intake.sound().select("id", "price"), [(1, 2.5), (2, 4.0)])
-    assert_same_rows(intake.quarantine().select("line_no", STATUS, RAW_TEXT), [(3, "bad_shape", ""), (4, "no_key", ",3")])
+    rejected = intake.quarantine().select("line_no", STATUS, RAW_TEXT)
+    assert_same_rows(rejected, [(3, "bad_shape", ""), (4, "no_key", ",3")])
     assert values(intake.header_mismatches(), RAW_TEXT) == ["id,cost"]
     assert "c.csv" in caplog.text
 
@@ -158,5 +159,5 @@ def test_json_records_get_the_first_status_that_applies(spark, table, ansi):
 
 def test_filtering_by_status_does_not_repeat_the_parsing(spark, stored):
     records = spark.read.parquet(stored("records", "vals string", [(json.dumps({"id": 1}),)]))
-    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
-        assert plan_of(sound_rows(parse_records(records, FIELDS, "id"))).count("from_json") == 2
+    parsed = parse_records(records, FIELDS, "id")
+    assert plan_of(sound_rows(parsed)).count("from_json") == plan_of(parsed).count("from_json") == 3

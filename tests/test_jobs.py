@@ -36,7 +36,12 @@ def test_a_training_table_is_built_from_csv_files(spark, inputs, tmp_path, caplo
     assert table.columns == ["id", "age", "rating", "auto", "enc_plan_Gold_Plus", "enc_plan_9_99", "flg_yn", "left"]
     assert_same_rows(
         spark.read.parquet(str(output / "training")),
-        [(1, 1, 0.5, 1, 1, 0, 1, 1), (1, 1, 0.5, 1, 1, 0, 1, 0), (2, 4, 1.0, 0, 0, 1, 0, 0), (3, 2, 2.0, 0, 1, 0, 0, 0)],
+        [
+            (1, 1, 0.5, 1, 1, 0, 1, 1),
+            (1, 1, 0.5, 1, 1, 0, 1, 0),
+            (2, 4, 1.0, 0, 0, 1, 0, 0),
+            (3, 2, 2.0, 0, 1, 0, 0, 0),
+        ],
     )
     assert spark.read.parquet(str(output / "intake/intake=quarantine")).first().raw_text == "4,cut"
     assert spark.read.parquet(str(output / "repeated_target_keys")).collect() == [(1, 2)]
@@ -90,7 +95,8 @@ def test_jobs_chain_on_the_command_line(spark, inputs, tmp_path):
         f"train --training-path {tmp_path}/training --package-path {tmp_path}/package --model-name leavers"
         f" --ids id --targets left --label left --options {tmp_path}/options.json",
         f"score --package-path {tmp_path}/package --input-path {tmp_path}/training --output-path {tmp_path}/scores",
-        f"fit-rules --input-path {tmp_path}/scores --rule-folder {tmp_path}/more --exclude id --save-to {tmp_path}/wide",
+        f"fit-rules --input-path {tmp_path}/scores --rule-folder {tmp_path}/more --exclude id"
+        f" --save-to {tmp_path}/wide",
     ]
     for command in commands:
         cli.main(command.split())

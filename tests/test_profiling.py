@@ -30,7 +30,8 @@ def test_indicator_statistics_equal_those_of_real_indicators(table):
 def test_the_test_side_is_profiled_under_the_controls_vocabulary(table, test_rows, numbers, indicator):
     compared = compare(table("n int, s string", [(4, "a"), (4, "a")]), table("n double, s string", test_rows))
     control_numbers, control_indicator = (2, 4.0, 0.0, 4.0, 4.0), (2, 1.0, 0.0, 1.0, 1.0)
-    assert_same_rows(compared, [("n", 0, None, *control_numbers, *numbers), ("s", 1, "a", *control_indicator, *indicator)])
+    expected = [("n", 0, None, *control_numbers, *numbers), ("s", 1, "a", *control_indicator, *indicator)]
+    assert_same_rows(compared, expected)
 
 
 def test_null_and_one_sided_groups_are_compared(table):
@@ -60,7 +61,12 @@ def test_vocabulary_drift(table):
     new = table("s string", [(letter,) for letter in [*"aaaacccddbxy", None]])
     assert_same_rows(
         compare_vocabularies(old, new, ["s"], top=3).drop("column_name"),
-        [("a", 1, 1, 4, 4, "same"), ("b", 2, None, 3, 1, "dropped"), ("c", 3, 2, 2, 3, "moved"), ("d", None, 3, 1, 2, "added")],
+        [
+            ("a", 1, 1, 4, 4, "same"),
+            ("b", 2, None, 3, 1, "dropped"),
+            ("c", 3, 2, 2, 3, "moved"),
+            ("d", None, 3, 1, 2, "added"),
+        ],
     )
     assert vocabulary_coverage(old, new, {"s": ["a", "b", "c"]}, ["s"]).collect() == [("s", 1, 8, 2, 2, 2)]
     assert vocabulary_coverage(old.limit(0), new.limit(0), {}, ["s"]).collect() == [("s", 0, 0, 0, 0, 0)]

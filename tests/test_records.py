@@ -14,7 +14,8 @@ from tabwright.sources.json_records import read_export, read_sample_record, writ
 from tests.support import NAN, NO_BROADCAST, assert_same_rows, plan_of, settings
 
 SCHEMA = (
-    "id long, `a.b` string, real double, never double, money decimal(12,2), at timestamp_ntz, day date, tags array<string>"
+    "id long, `a.b` string, real double, never double, money decimal(12,2), "
+    "at timestamp_ntz, day date, tags array<string>"
 )
 NOTE = 'a "quote", a \\, a\ttab,\r\ntwo lines and \U0001f319'
 # Clocks in New York skipped this moment.
@@ -51,7 +52,7 @@ def test_a_sample_record_is_written_apart_and_together(spark, table, tmp_path, r
     write_sample_record(table(SCHEMA, rows), str(tmp_path))
     assert_same_rows(read_sample_record(spark, str(tmp_path)), rows)
     if rows:
-        record, vals, schema = (json.loads((tmp_path / f"{n}.json").read_text()) for n in ("record", "values", "schema"))
+        record, schema, vals = (json.loads(path.read_text()) for path in sorted(tmp_path.glob("*.json")))
         assert record == {"vals": vals, "schema": schema}
 
 

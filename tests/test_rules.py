@@ -218,7 +218,7 @@ def test_refreshing_equals_one_fit_in_any_order(spark, stored, tmp_path):
         month: stored(
             month,
             "n double, s string",
-            [(float(step * factor), f"{month}{step % 50}") for step in range(150)] + [(NAN, "steady"), (None, "steady")],
+            [(NAN, "steady"), (None, "steady"), *[(step * factor / 2, f"{month}{step % 50}") for step in range(150)]],
         )
         for month, factor in (("jan", 1), ("feb", 3))
     }

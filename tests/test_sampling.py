@@ -63,7 +63,8 @@ def test_folds_are_even_within_each_class(spark, sizes):
 
 
 def test_a_stable_holdout_ignores_other_customers(spark):
-    earlier, later = (set(values(spark.range(*span).where(stable_holdout("id")), "id")) for span in ((0, 9000), (3000, 12000)))
+    months = spark.range(0, 9000), spark.range(3000, 12000)
+    earlier, later = (set(values(month.where(stable_holdout("id")), "id")) for month in months)
     assert {key for key in earlier if key >= 3000} == {key for key in later if key < 9000}
     assert len(earlier) == pytest.approx(900, abs=120)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tabwright.operators.ordering import latest_per_key, range_cuts, range_number, with_running_totals
+from tabwright.operators.ordering import latest_per_key, range_cuts, with_range_number, with_running_totals
 from tabwright.operators.skew import balanced_left_join, hot_keys, lookup_join
 from tests.support import NO_BROADCAST, assert_same_rows, settings
 
@@ -60,7 +60,7 @@ def test_running_totals_equal_a_plain_window(spark, by, descending):
 
 def test_ranges_divide_crowded_values_evenly(spark):
     df = spark.range(200_000).selectExpr("if(id = 0, 1D, 0.25 + id * 1e-13) AS score")
-    sizes = df.groupBy(range_number("score", range_cuts(df, "score"))).count()
+    sizes = with_range_number(df, "range_no", "score", range_cuts(df, "score")).groupBy("range_no").count()
     assert sizes.agg(F.max("count")).first()[0] < 0.1 * 200_000
 
 

@@ -129,7 +129,8 @@ def test_each_request_is_answered_once_with_nulls_written(spark, feed, folder, t
     query = tmp_path / "totals.sql"
     query.write_text("SELECT 7L AS id, 2 AS visits, 9.5D AS spent")
     arrivals = [[(1, 7), (1, 7)], [(2, None), (1, 7)], [(3, 8)]]
-    feed("request_id long, id long", arrivals, lambda s: lookups.start_answering(s, str(query), folder, "id", {"visits": 0}))
+    schema = "request_id long, id long"
+    feed(schema, arrivals, lambda stream: lookups.start_answering(stream, str(query), folder, "id", {"visits": 0}))
     assert_same_rows(
         [json.loads(line).values() for line in values(spark.read.text(folder.output), "value")],
         [(1, 7, "found", 2, 9.5), (2, None, "bad_id", 0, None), (3, 8, "empty", 0, None)],
@@ -163,6 +164,7 @@ def test_a_merged_table_survives_repeats_and_failed_writes_in_bounded_space(spar
         for _ in range(2):
             merged.update(table("k int, n long", [(0, 1)]), batch_id)
         with pytest.raises(Exception, match="lost executor"):
-            merged.update(spark.range(1).selectExpr("0 AS k", "bigint(raise_error('lost executor')) AS n"), batch_id + 1)
+            failing = spark.range(1).selectExpr("0 AS k", "bigint(raise_error('lost executor')) AS n")
+            merged.update(failing, batch_id + 1)
         assert merged.read().collect() == [(0, batch_id + 1)]
     assert len(list(tmp_path.iterdir())) <= 4
