@@ -1,7 +1,7 @@
 """DuckDB SQL fragments from which the ``<topic>_sql`` modules are built.
 
 They take the plain, slow way on purpose (fill first, then count; build every indicator; rank every row), so that
-they share no shortcut with the Spark jobs that they check.
+they share no shortcut with the Spark jobs that they check. They assume that the tables are not empty.
 """
 
 from collections.abc import Iterable, Mapping

@@ -82,6 +82,8 @@ def parse_lines(lines: DataFrame, fields: StructType, key: str) -> DataFrame:
     An empty cell is null, whether quoted or not. See ``REJECTIONS`` for the statuses of unsound data lines. Headers
     are only compared with the field names.
     """
+    if key not in fields.names:
+        raise ValueError(f"the key {key} is not among the CSV fields {fields.names}")
     record = F.struct(*[_typed_cell(place, field.dataType).alias(field.name) for place, field in enumerate(fields)])
     misfits = [
         f"__record.{quote(field.name)} IS NULL AND __cells[{place}] <> ''"

@@ -99,6 +99,10 @@ def test_one_id_is_answered_from_a_stored_query(spark, stored, tmp_path):
     assert [record["at"] for record in json.loads(page.records_json)] == [1741487400123, -1, None]
     assert "EqualTo(key,7)" in plan_of(rows_of_id(visits, "key", 7))
 
+    (tmp_path / "others.sql").write_text("SELECT n FROM visits WHERE key <> :id")
+    page = answer_id(spark, str(tmp_path / "others.sql"), 7, "key", "n").first()
+    assert json.loads(page.records_json) == [{"n": 4, "key": 7}]
+
 
 @pytest.mark.parametrize("wanted", ["7", "7 OR true", 7.0, True, None])
 def test_only_integer_ids_are_accepted(spark, table, wanted):

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tabwright.functions.naming import indicator_names
@@ -15,6 +16,7 @@ from tabwright.operators.encoding import one_hot
 from tabwright.operators.flags import add_yes_no_flags, fill_flags
 from tabwright.operators.imputation import fill_gaps, learn_modes
 from tabwright.operators.rules import fit_rules, fit_rules_by_type
+from tabwright.operators.stages import RuleEstimator
 from tabwright.operators.summary import Moments, summarize
 from tabwright.plans.preparation import apply_saved_rules, fit_and_apply_rules, prepare_without_leakage
 from tabwright.plans.refresh import refresh_rules
@@ -182,6 +184,15 @@ def test_saved_rules_skip_what_a_drifted_schema_has_outgrown(spark, stored, tmp_
     assert applied.table.first().asDict() == {"new": None, "turns": None, "grows": 2, "scl_grows": 0.0}
 
 
+def test_rules_are_saved_and_loaded_with_an_mllib_pipeline(table, tmp_path):
+    df = table("id long, n double, s string", [(1, 1.0, "a"), (2, None, "b"), (3, 3.0, None)])
+    Pipeline(stages=[RuleEstimator(exclude=["id"], top=1)]).fit(df).save(str(tmp_path / "model"))
+    assert_same_rows(
+        PipelineModel.load(str(tmp_path / "model")).transform(df),
+        [(1, 1.0, "a", 1, -1.0), (2, 2.0, "b", 0, 0.0), (3, 3.0, "a", 1, 1.0)],
+    )
+
+
 def test_saving_again_replaces_the_rules(spark, single, tmp_path):
     folder = RuleFolder(spark, str(tmp_path))
     folder.save(fit_rules_by_type(single("string", "a")))
