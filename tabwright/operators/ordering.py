@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import column
+from tabwright.functions.columns import column, number_array
 from tabwright.functions.search import with_cut_count
 from tabwright.runtime import shuffle_width, small_table
 
@@ -28,8 +28,7 @@ def range_cuts(df: DataFrame, order: str) -> list[float]:
 
 def with_range_number(df: DataFrame, name: str, order: str, cuts: Sequence[float]) -> DataFrame:
     """Add the number of the range that holds each row's ``order`` value; it grows with the value."""
-    bounds = F.lit(list(cuts)).cast("array<double>")
-    return with_cut_count(df, name, bounds, column(order).cast("double"), len(cuts))
+    return with_cut_count(df, name, F.expr(number_array(cuts)), column(order).cast("double"), len(cuts))
 
 
 def _range_offsets(subtotals: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:

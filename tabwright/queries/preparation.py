@@ -125,28 +125,28 @@ def prepare_without_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return view.withColumnRenamed(CHURNED, "y_true")
 
 
-def _dataset_from_deliveries(spark: SparkSession, folder: str) -> datasets.ModelingDataset:
+def _dataset(spark: SparkSession, folder: str, features_path: str, archived: bool) -> datasets.ModelingDataset:
     return datasets.build_modeling_dataset(
         spark,
-        features_path=table_path(folder, "feature_csv_lines"),
+        features_path=features_path,
         targets_path=table_path(folder, "customer_targets"),
         roles_path=table_path(folder, "field_roles"),
         output_folder=scratch_folder(spark, "modeling-dataset"),
         key=KEY,
         exclude=RETIRED_FIELDS,
         fields=CORE_FIELDS,
-        archived=True,
+        archived=archived,
     )
 
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The written training table in full width: key, numbers, flags, ``enc_`` and ``flg_`` columns, and targets."""
-    return _dataset_from_deliveries(spark, folder).table
+    """The training table of the archived deliveries in full width: key, numbers, flags, indicators and targets."""
+    return _dataset(spark, folder, table_path(folder, "feature_csv_lines"), archived=True).table
 
 
-def build_modeling_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table that the delivered CSV files, the targets and the field roles give, folded into slots."""
-    written, recipe = _dataset_from_deliveries(spark, folder)
+def dataset_from_csv_files(spark: SparkSession, folder: str, csv_folder: str) -> DataFrame:
+    """The training table that CSV files, the targets and the field roles give, as written and folded into slots."""
+    written, recipe = _dataset(spark, folder, csv_folder, archived=False)
     without_values = set(recipe.rules.numeric) - set(recipe.rules.means)
     return role_view(written.drop(*without_values), recipe.rules, DELIVERY_LAYOUT)
 

@@ -85,7 +85,7 @@ def _role_table(features: str, fit: str, numbers: Sequence[str], flags: Sequence
 _PLAIN_NUMBERS = ["tenure_months", "monthly_charge", "balance", "support_calls", "data_kb"]
 _MODEL_NUMBERS = ["upsell_propensity", "risk_index"]
 
-BUILD_MODELING_DATASET = _role_table(
+FOLDED_TRAINING_MATRIX = _role_table(
     features=f"(SELECT * FROM {PARSED_LINES} WHERE status = 'ok')",
     fit="joined",
     numbers=[*_PLAIN_NUMBERS, *_MODEL_NUMBERS],

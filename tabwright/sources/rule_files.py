@@ -85,6 +85,8 @@ class RuleFolder:
         return {name: Scaler(mu, parts["sigma"][name]) for name, mu in parts["mu"].items()}
 
     def save(self, rules: Rules) -> None:
+        # The column lists are blanked first and written last, so that a half-replaced folder cannot be loaded.
+        self._save("columns", {})
         self.save_modes(rules.modes)
         self.save_means(rules.means)
         self.save_vocabularies(rules.vocabularies)

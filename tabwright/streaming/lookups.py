@@ -10,7 +10,7 @@ from tabwright.operators.lookups import answer_requests
 from tabwright.plans.lookups import run_stored_query
 from tabwright.runtime import cached, materialize
 from tabwright.sources.json_records import write_json_lines
-from tabwright.streaming.runner import StreamFolder, batch_path, start
+from tabwright.streaming.runner import StreamFolder, batch_path, first_arrivals, start
 
 
 def start_answering(
@@ -33,4 +33,4 @@ def start_answering(
             answered = answer_requests(batch, answers, key, defaults or {})
             write_json_lines(answered, batch_path(folder.output, batch_id), keep_nulls=True)
 
-    return start(requests.select("request_id", key).dropDuplicates(["request_id"]), handle_batch, folder, interval)
+    return start(first_arrivals(requests.select("request_id", key), "request_id"), handle_batch, folder, interval)

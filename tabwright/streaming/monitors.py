@@ -14,7 +14,7 @@ from tabwright.sources import files
 from tabwright.sources.intake import sound_rows
 from tabwright.sources.json_records import parse_records
 from tabwright.streaming.merged_table import MergedTable
-from tabwright.streaming.runner import StreamFolder, start
+from tabwright.streaming.runner import StreamFolder, first_arrivals, start
 
 MODEL_DAY = ("model_name", "scored_day")
 COLUMN_DAY = ("sent_day", "column_name")
@@ -70,6 +70,6 @@ def start_daily_profile(
     def handle_batch(changed_days: DataFrame, batch_id: int) -> None:
         table.update(join_profiles(expected, changed_days, ["column_name"], "right"), batch_id)
 
-    arrivals = records.select("record_id", F.expr("date(sent_at) AS sent_day"), "vals").dropDuplicates(["record_id"])
+    arrivals = first_arrivals(records.selectExpr("record_id", "date(sent_at) AS sent_day", "vals"), "record_id")
     profiles = measure_numbers(sound_rows(parse_records(arrivals, fields, key)), numeric, ["sent_day"])
     return start(profiles, handle_batch, folder, interval, output_mode="update")

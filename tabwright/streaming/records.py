@@ -17,7 +17,7 @@ from tabwright.sources.intake import rejected_rows, sound_rows
 from tabwright.sources.json_records import parse_records
 from tabwright.sources.rule_files import RuleFolder
 from tabwright.streaming.merged_table import MergedTable
-from tabwright.streaming.runner import StreamFolder, batch_path, start
+from tabwright.streaming.runner import StreamFolder, batch_path, first_arrivals, start
 
 LATEST_SNAPSHOT_EVERY = 16
 
@@ -49,8 +49,8 @@ def _start_appending(
     def append(sound: DataFrame, batch_id: int) -> None:
         transform(sound).write.parquet(batch_path(folder.output, batch_id), mode="overwrite")
 
-    first_arrivals = records.select("record_id", "vals").dropDuplicates(["record_id"])
-    return _start_parsing(first_arrivals, fields, key, append, folder, interval)
+    arrivals = first_arrivals(records.select("record_id", "vals"), "record_id")
+    return _start_parsing(arrivals, fields, key, append, folder, interval)
 
 
 def start_preparing(

@@ -5,9 +5,11 @@ with the same number and the same input. Every sink here replaces what that numb
 lost nor repeated.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
@@ -56,6 +58,21 @@ def watch_parquet(spark: SparkSession, path: str, schema: StructType | None = No
     return file_reader(spark).schema(schema or spark.read.parquet(path).schema).parquet(path)
 
 
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id's row once, however often or late it is delivered again.
+
+    Stream deduplication has no map-side step, so a flood of copies of one id would all reach one task. They are
+    thinned out within each Arrow batch before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch[id_column].to_numpy(zero_copy_only=False), return_index=True)
+            yield batch.take(first_places)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def start(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
