@@ -30,11 +30,10 @@ STREAM_CONFUSION_MATRIX = f"""
     FROM {PREDICTIONS} WHERE y_pred IN (0, 1) GROUP BY model_name, scored_day"""
 
 STREAM_LOOKUPS = """
-    SELECT request_id, r.customer_key,
-           CASE WHEN r.customer_key IS NULL THEN 'bad_id' WHEN count(activity_id) = 0 THEN 'empty'
-                ELSE 'found' END AS status,
-           count(activity_id) AS activity_count, sum(amount)::DECIMAL(22, 2) AS amount_total,
-           max(occurred_at) AS last_occurred_at
-    FROM (SELECT DISTINCT request_id, customer_key FROM lookup_requests) r
-    LEFT JOIN account_activity a ON a.customer_key = r.customer_key
-    GROUP BY request_id, r.customer_key"""
+    SELECT request_id, customer_key,
+           CASE WHEN customer_key IS NULL THEN 'bad_id' WHEN n IS NULL THEN 'empty' ELSE 'found' END AS status,
+           coalesce(n, 0) AS activity_count, amount_total, last_occurred_at
+    FROM (SELECT DISTINCT request_id, customer_key FROM lookup_requests)
+    LEFT JOIN (SELECT customer_key, count(*) AS n, sum(amount)::DECIMAL(22, 2) AS amount_total,
+                      max(occurred_at) AS last_occurred_at
+               FROM account_activity GROUP BY customer_key) USING (customer_key)"""
