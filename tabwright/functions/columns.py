@@ -1,4 +1,4 @@
-"""Column references that are safe for any name, and the shared notion of a missing value."""
+"""Identifiers and literals that are safe for any data, and the shared notion of a missing value."""
 
 from collections.abc import Iterable
 

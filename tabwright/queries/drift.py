@@ -5,7 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.operators import profiling, vocabularies
 from tabwright.operators.summary import summarize
 from tabwright.plans import comparison
-from tabwright.queries.tables import CORE_FIELDS, CORE_TEXTS, IDS, KEY, NODE, base_month, next_month, register, table
+from tabwright.queries.tables import (
+    CORE_FIELDS,
+    CORE_TEXTS,
+    IDS,
+    KEY,
+    NODE,
+    base_core,
+    base_month,
+    next_core,
+    next_month,
+    register,
+    table,
+)
 from tabwright.runtime import scratch_folder
 from tabwright.sources.intake import sound_rows
 from tabwright.sources.json_records import parse_records
@@ -71,16 +83,16 @@ def compare_activity_months(spark: SparkSession, folder: str) -> DataFrame:
 def compare_serving_to_training(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of the sound scoring records beside that of the training data."""
     records = table(spark, folder, "scoring_records").select("record_id", "vals").distinct()
-    return profiling.compare(base_month(spark, folder), sound_rows(parse_records(records, CORE_FIELDS, KEY)), IDS)
+    return profiling.compare(base_core(spark, folder), sound_rows(parse_records(records, CORE_FIELDS, KEY)), IDS)
 
 
 def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of the next month the base vocabularies still encode, and how much falls to all zeros."""
-    base = base_month(spark, folder)
+    base = base_core(spark, folder)
     learned = summarize(base, categorical=CORE_TEXTS).vocabularies
-    return vocabularies.vocabulary_coverage(base, next_month(spark, folder), learned, CORE_TEXTS)
+    return vocabularies.vocabulary_coverage(base, next_core(spark, folder), learned, CORE_TEXTS)
 
 
 def compare_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
     """The indicators that would appear, vanish or move if the encoder were refitted on the next month."""
-    return vocabularies.compare_vocabularies(base_month(spark, folder), next_month(spark, folder), CORE_TEXTS)
+    return vocabularies.compare_vocabularies(base_core(spark, folder), next_core(spark, folder), CORE_TEXTS)

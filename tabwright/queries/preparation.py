@@ -26,7 +26,9 @@ from tabwright.queries.tables import (
     RETIRED_FIELDS,
     TARGETS,
     YES_NO_FIELDS,
+    base_core,
     base_month,
+    next_core,
     next_month,
     store_labelled_customers,
     table_path,
@@ -58,13 +60,13 @@ def normalize_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_categorical(spark: SparkSession, folder: str) -> DataFrame:
     """The next month with the gaps in its category fields, but not in its Y/N fields, filled by the base modes."""
-    modes = learn_modes(summarize(base_month(spark, folder), categorical=CORE_TEXTS))
-    return fill_gaps(next_month(spark, folder).select(KEY, *CORE_TEXTS), modes, CATEGORIES)
+    modes = learn_modes(summarize(base_core(spark, folder), categorical=CORE_TEXTS))
+    return fill_gaps(next_core(spark, folder).select(KEY, *CORE_TEXTS), modes, CATEGORIES)
 
 
 def impute_null_as_category(spark: SparkSession, folder: str) -> DataFrame:
     """The base month's text fields filled so that a mostly empty field keeps absence as a category."""
-    features = base_month(spark, folder).select(KEY, *CORE_TEXTS)
+    features = base_core(spark, folder).select(KEY, *CORE_TEXTS)
     return fill_gaps(features, learn_modes(summarize(features, categorical=CORE_TEXTS), null_as_category=True))
 
 
@@ -78,8 +80,8 @@ def impute_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """For each category field of the next month, the name of the indicator that is 1 under the base vocabulary."""
-    vocabularies = summarize(base_month(spark, folder), categorical=CATEGORIES).vocabularies
-    wide = encoding.one_hot(next_month(spark, folder).select(KEY, *CATEGORIES), vocabularies)
+    vocabularies = summarize(base_core(spark, folder), categorical=CATEGORIES).vocabularies
+    wide = encoding.one_hot(next_core(spark, folder).select(KEY, *CATEGORIES), vocabularies)
     names = indicator_names(vocabularies)
 
     def hot(source: str) -> Column:
@@ -91,9 +93,9 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """The next month's core numbers beside their copies standardized by the base month."""
-    learned = scaling.learn_scalers(summarize(base_month(spark, folder), CORE_NUMBERS).moments)
+    learned = scaling.learn_scalers(summarize(base_core(spark, folder), CORE_NUMBERS).moments)
     scalers = dict.fromkeys(CORE_NUMBERS, scaling.Scaler(0.0, None)) | learned
-    return scaling.standardize(next_month(spark, folder).select(KEY, *CORE_NUMBERS), scalers)
+    return scaling.standardize(next_core(spark, folder).select(KEY, *CORE_NUMBERS), scalers)
 
 
 def _numbers_and_texts(df: DataFrame) -> list[str]:

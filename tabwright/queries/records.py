@@ -13,7 +13,7 @@ from tabwright.operators.summary import summarize
 from tabwright.plans import exports
 from tabwright.plans.lookups import answer_ids
 from tabwright.queries.rules import new_rule_folder
-from tabwright.queries.tables import CORE_FIELDS, IDS, KEY, base_month, next_month, register, table, table_path
+from tabwright.queries.tables import IDS, KEY, base_core, base_month, next_core, register, table, table_path
 from tabwright.runtime import scratch_folder
 
 CUSTOMER_ACTIVITY_QUERY = f"file:{Path(__file__).resolve().with_name('customer_activity.sql')}"
@@ -37,7 +37,7 @@ def rows_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def scoring_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer of the next month as a self-describing JSON record, beside what decoding it gives."""
-    customers = one_per_key(next_month(spark, folder).select(*CORE_FIELDS.names), KEY)
+    customers = one_per_key(next_core(spark, folder), KEY)
     return records.from_envelopes(records.to_envelopes(customers), customers.schema)
 
 
@@ -65,6 +65,6 @@ def export_scoring_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def columnar_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The base month's customers, categories filled, as column-wise JSON payloads of 1,000 in key order."""
-    features = base_month(spark, folder).select(*CORE_FIELDS.names)
+    features = base_core(spark, folder)
     customers = fill_gaps(one_per_key(features, KEY), _base_modes(features))
     return records.columnar_payloads(customers, KEY, cuts=range_cuts(features, KEY))

@@ -10,13 +10,12 @@ from tabwright.operators.ordering import one_per_key
 from tabwright.operators.targets import true_classes
 from tabwright.queries.tables import (
     CHURNED,
-    CORE_FIELDS,
     KEY,
     TARGETS,
-    base_month,
+    base_core,
     churn_classes,
     labelled_customers,
-    next_month,
+    next_core,
     targets,
 )
 from tabwright.runtime import materialize
@@ -30,7 +29,7 @@ TRIAL_CLASS_SIZES = {1: 20, 0: 40}
 
 def sample_to_size(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded samples of about a million and about a thousand customers."""
-    features = base_month(spark, folder).select(*CORE_FIELDS.names)
+    features = base_core(spark, folder)
     customers = features.select(KEY).distinct().count()
 
     def sample(size: int) -> DataFrame:
@@ -64,7 +63,7 @@ def approx_stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = targets(spark, folder)
     base, later = (
         true_classes(features, outcomes, KEY, CHURNED).select(F.lit(name).alias("snapshot_name"), "*")
-        for name, features in (("base", base_month(spark, folder)), ("next", next_month(spark, folder)))
+        for name, features in (("base", base_core(spark, folder)), ("next", next_core(spark, folder)))
     )
     return base.union(later).withColumn("in_holdout", splits.stable_holdout(KEY))
 

@@ -12,7 +12,8 @@ from tabwright.queries.tables import (
     CORE_FIELDS,
     CORE_NUMBERS,
     KEY,
-    base_month,
+    LAYOUTS,
+    base_core,
     churn_classes,
     register,
     store_labelled_customers,
@@ -35,7 +36,7 @@ ANSWER_SCHEMA = """
 
 def _watch(spark: SparkSession, folder: str, name: str) -> DataFrame:
     # A file stream takes a folder or a glob; as a glob, the table may be a single file too.
-    return watch_parquet(spark, table_path(folder, f"{{{name}}}"))
+    return watch_parquet(spark, table_path(folder, f"{{{name}}}"), LAYOUTS[name])
 
 
 def _new_job(spark: SparkSession) -> StreamFolder:
@@ -73,7 +74,7 @@ def stream_latest_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The profile of each day's scoring records beside the training profile."""
-    job, arrivals, training = _new_job(spark), _watch(spark, folder, "scoring_records"), base_month(spark, folder)
+    job, arrivals, training = _new_job(spark), _watch(spark, folder, "scoring_records"), base_core(spark, folder)
     monitors.start_daily_profile(arrivals, training, _save_core_schema(spark, job), job, KEY).awaitTermination()
     statistics = [f"{side}_{name}" for side in (CONTROL, TEST) for name in STATISTICS]
     return monitors.daily_profile(spark, job).read().select(*monitors.COLUMN_DAY, *statistics)

@@ -55,13 +55,29 @@ CORE_TEXTS = [field.name for field in CORE_FIELDS if is_text(field.dataType) and
 CATEGORIES = ["segment", "tariff", "device_model", "pay_method", "promo_code", "credit_class"]
 YES_NO_FIELDS = ["opted_in", "on_contract"]
 
+# The tables whose layout is fixed. The feature tables gain and lose columns, so their schemas come from their files.
+LAYOUTS = {
+    "customer_targets": "customer_key bigint, churned int, upgraded int, index_level_0 bigint",
+    "field_roles": "line_no bigint, field_nm string, field_type string",
+    "feature_csv_lines": "file_name string, line_no bigint, delivered_at timestamp_ntz, line_text string",
+    "scoring_records": "record_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, vals string",
+    "model_scores": "customer_key bigint, model_name string, scored_at timestamp_ntz, score double, y_pred int",
+    "lookup_requests": "request_id bigint, requested_at timestamp_ntz, customer_key bigint",
+    "account_activity": """
+        activity_id bigint, customer_key bigint, occurred_at timestamp_ntz, posted_at timestamp_ntz,
+        activity_type string, channel string, reason_code string, terminal_code string,
+        amount decimal(12,2), duration_s int, agent_note string
+    """,
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    reader = spark.read.schema(LAYOUTS[name]) if name in LAYOUTS else spark.read
+    return reader.parquet(table_path(folder, name))
 
 
 def register(spark: SparkSession, folder: str, *names: str) -> None:
@@ -80,13 +96,23 @@ def next_month(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "customer_features_next")
 
 
+def base_core(spark: SparkSession, folder: str) -> DataFrame:
+    """The core fields of the base month."""
+    return spark.read.schema(CORE_FIELDS).parquet(table_path(folder, "customer_features"))
+
+
+def next_core(spark: SparkSession, folder: str) -> DataFrame:
+    """The core fields of the next month."""
+    return spark.read.schema(CORE_FIELDS).parquet(table_path(folder, "customer_features_next"))
+
+
 def targets(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "customer_targets")
 
 
 def churn_classes(spark: SparkSession, folder: str, carry: Sequence[str] = ()) -> DataFrame:
     """Each customer of the base month once, with ``y_true`` 1 for those who churned."""
-    return true_classes(base_month(spark, folder), targets(spark, folder), KEY, CHURNED, carry)
+    return true_classes(base_core(spark, folder), targets(spark, folder), KEY, CHURNED, carry)
 
 
 def labelled_customers(spark: SparkSession, folder: str, fields: Sequence[str] = ("*",)) -> DataFrame:

@@ -134,7 +134,7 @@ def _commonest_header(lines: DataFrame) -> list[str]:
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest type of each column that holds all of its cells, and how many cells are empty or not numbers.
 
-    Columns are named by the most frequent header. Every well-quoted data line of that width is judged, so one stray
+    Columns are named by the most frequent header. Every well-quoted data line of that width counts, so one stray
     cell anywhere decides the type.
     """
     names = _commonest_header(lines)

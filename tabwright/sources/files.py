@@ -26,11 +26,6 @@ def _locate(spark: SparkSession, path: str):
     return file_system, location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last path components of everything that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

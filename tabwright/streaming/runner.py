@@ -53,7 +53,7 @@ def file_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
-def watch_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def watch_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A stream of the Parquet files in a folder or glob. Without ``schema``, at least one file must be there."""
     return file_reader(spark).schema(schema or spark.read.parquet(path).schema).parquet(path)
 
