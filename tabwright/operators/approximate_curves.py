@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.search import with_cut_count
-from tabwright.operators.metrics import concordant_pairs, has_score
+from tabwright.operators.metrics import has_score, pairs_across
 from tabwright.runtime import broadcast_if_small, materialize, shuffle_width
 
 # Quantile sketches place each cut within 1 / SKETCH_ACCURACY of its rank.
@@ -49,16 +49,16 @@ def bounded_auc(predictions: DataFrame, by: Sequence[str] = (), bins: int = 200)
         .groupBy(*by, F.expr("2 * bin + if(score = cut, 0, 1) AS level"))
         .agg(*_class_counts())
     )
-    all_pairs = "double(sum(positives)) * sum(negatives)"
+    # Even levels hold a single score, whose pairs are ties. Odd levels lie between two cuts.
+    tied, undecided = (F.expr(f"sum(if(level % 2 = {odd}, double(positives) * negatives, 0))") for odd in (0, 1))
+    certain, all_pairs = pairs_across("level") + tied / 2, F.expr("double(sum(positives)) * sum(negatives)")
     return (
-        counts.withColumn("inside", F.expr("double(positives) * negatives"))
-        .withColumn("certain", concordant_pairs(by, F.desc("level")) + F.expr("if(level % 2 = 0, inside / 2, 0)"))
-        .groupBy(*by)
+        counts.groupBy(*by)
         .agg(
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),
-            F.expr(f"try_divide(sum(certain), {all_pairs}) AS auc_low"),
-            F.expr(f"try_divide(sum(certain + level % 2 * inside), {all_pairs}) AS auc_high"),
+            F.try_divide(certain, all_pairs).alias("auc_low"),
+            F.try_divide(certain + undecided, all_pairs).alias("auc_high"),
         )
         .select(*by, "positives", "negatives", F.expr("(auc_low + auc_high) / 2 AS auc"), "auc_low", "auc_high")
     )

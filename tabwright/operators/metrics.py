@@ -72,13 +72,20 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
     return counts.select(*by, F.expr(f"stack(3, {', '.join(rows)}) AS ({names})"))
 
 
-def concordant_pairs(within: Sequence[str], order: Column) -> Column:
-    """For a row of ``positives`` and ``negatives``, the pairs of its negatives with positives of earlier rows.
+def pairs_across(level: str) -> Column:
+    """Aggregate a bounded number of score levels into the pairs whose positive is on a higher level than the negative.
 
-    Pairs are counted in doubles, as a trillion rows have more of them than 64 bits can hold.
+    Each row has the ``positives`` and ``negatives`` of one level. Pairs are counted in doubles, as a trillion rows
+    have more of them than 64 bits can hold.
     """
-    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    return F.col("negatives").cast("double") * F.coalesce(F.sum("positives").over(earlier), F.lit(0))
+    return F.expr(
+        f"""aggregate(
+            sort_array(collect_list(struct({level}, positives, negatives)), false),
+            struct(0D AS above, 0D AS pairs),
+            (seen, next) -> struct(
+                seen.above + next.positives AS above, seen.pairs + seen.above * next.negatives AS pairs),
+            seen -> seen.pairs)"""
+    )
 
 
 def evaluate(predictions: DataFrame, by: Sequence[str] = (), cuts: Sequence[float] | None = None) -> DataFrame:
@@ -92,21 +99,24 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = (), cuts: Sequence[floa
     ``cuts`` (see ``range_cuts``) may come from any cheaper table with about the same scores.
     """
     cuts = range_cuts(predictions, "score") if cuts is None else cuts
-    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", "pairs", *CELLS)]
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives", *CELLS)]
     per_score = predictions.groupBy(*by, F.expr("nanvl(double(score), null) AS score")).agg(
         F.count_if(has_score() & (F.col("y_true") == 1)).alias("positives"),
         F.count_if(has_score() & (F.col("y_true") == 0)).alias("negatives"),
         *_cell_counts(),
     )
-    per_range = (
+    down_to_here = Window.partitionBy(*by, "range_no").orderBy(F.desc("score"))
+    outranking = F.sum("positives").over(down_to_here) - F.col("positives") / 2
+    per_group = (
         with_range_number(per_score, "range_no", "score", cuts)
-        .withColumn("pairs", concordant_pairs([*by, "range_no"], F.desc("score")) + F.expr("positives / 2 * negatives"))
+        .withColumn("pairs", outranking * F.col("negatives"))
         .groupBy(*by, "range_no")
-        .agg(*sums)
+        .agg(*sums, F.sum("pairs").alias("pairs"))
+        .groupBy(*by)
+        .agg(*sums, (F.sum("pairs") + pairs_across("range_no")).alias("pairs"))
     )
-    per_group = per_range.withColumn("pairs", F.col("pairs") + concordant_pairs(by, F.desc("range_no")))
     areas = {
         "score_auc": F.expr("try_divide(pairs, double(positives) * negatives)"),
         "label_auc": F.expr("(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2"),
     }
-    return with_rates(per_group.groupBy(*by).agg(*sums)).withColumns(areas).drop("pairs")
+    return with_rates(per_group).withColumns(areas).drop("pairs")

@@ -41,6 +41,8 @@ def learn_recipe(
     selection = select_by_role(features, read_roles(spark, roles_path), key, exclude)
     if absent := selection.with_status("absent"):
         log.warning("%s names fields that the features lack: %s", roles_path, absent)
+    if mistyped := selection.with_status("wrong_type"):
+        log.warning("Leaving out fields whose type does not suit their role: %s", mistyped)
     files.write_json(spark, f"{output_folder}/fields.json", [status._asdict() for status in selection.statuses])
     recipe = fit_recipe_by_role(features, selection)
     RuleFolder(spark, f"{output_folder}/rules").save_recipe(recipe)

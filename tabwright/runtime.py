@@ -104,7 +104,13 @@ def pinned(df: DataFrame) -> DataFrame:
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Run an action for each item from several threads, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Run an action for each item from several threads, so that their Spark jobs share the cluster.
+
+    After a failure, actions that have not started yet are given up.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
         runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [run.result() for run in runs]
+    finally:
+        pool.shutdown(cancel_futures=True)

@@ -1,12 +1,10 @@
 """The hand-kept list of field roles. It has a line or so per column, and is read whole like any setting."""
 
-import csv
-import io
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.roles import first_roles
-from tabwright.sources import files
+from tabwright.sources.files import BrokenFileError
+from tabwright.sources.tables import CSV_DIALECT
 
 # Accepted headings of the column that holds the role.
 ROLE_HEADINGS = ("field_type", "type")
@@ -20,13 +18,12 @@ def roles_from_table(lines: DataFrame) -> dict[str, str | None]:
 
 def roles_from_csv(spark: SparkSession, path: str) -> dict[str, str | None]:
     """Roles from one CSV file whose header has ``field_nm`` and one of ``ROLE_HEADINGS``."""
-    text = files.read_text(spark, path).removeprefix("\N{BYTE ORDER MARK}")
-    lines = csv.DictReader(io.StringIO(text, newline=""))
-    headings = lines.fieldnames or []
-    role = next((heading for heading in ROLE_HEADINGS if heading in headings), None)
-    if "field_nm" not in headings or role is None:
-        raise files.BrokenFileError(f"{path} needs a header with field_nm and one of {ROLE_HEADINGS}")
-    return first_roles((line["field_nm"] or None, line[role] or None) for line in lines)
+    # A multi-line read does not split the file, which keeps its order. Only an unquoted empty cell is null.
+    lines = spark.read.options(**CSV_DIALECT).csv(path, multiLine=True, nullValue="\0")
+    role = next((heading for heading in ROLE_HEADINGS if heading in lines.columns), None)
+    if "field_nm" not in lines.columns or role is None:
+        raise BrokenFileError(f"{path} needs a header with field_nm and one of {ROLE_HEADINGS}")
+    return first_roles(lines.select("field_nm", role).collect())
 
 
 def read_roles(spark: SparkSession, path: str) -> dict[str, str | None]:

@@ -41,9 +41,9 @@ def test_roles_are_resolved_by_first_line_type_and_exact_name(table):
 
 
 def test_role_lists_are_read_from_csv_exactly(spark, tmp_path):
-    lines = ["\N{BYTE ORDER MARK}field_nm,type", '"a,b",cat', " c,num ", "d,", ",num", "d,num"]
+    lines = ["\N{BYTE ORDER MARK}field_nm,type", '"a,b",cat', " c,num ", "d,", ",num", "d,num", '"",""']
     (tmp_path / "roles.csv").write_text("\r\n".join(lines))
-    assert read_roles(spark, str(tmp_path / "roles.csv")) == {"a,b": "cat", " c": "num ", "d": None}
+    assert read_roles(spark, str(tmp_path / "roles.csv")) == {"a,b": "cat", " c": "num ", "d": None, "": ""}
     (tmp_path / "bare.csv").write_text("a,cat\n")
     with pytest.raises(BrokenFileError, match="header"):
         read_roles(spark, str(tmp_path / "bare.csv"))

@@ -51,6 +51,13 @@ def test_a_training_table_is_built_from_csv_files(spark, inputs, tmp_path, caplo
         build_modeling_dataset(spark, *inputs, str(output), "id", strict=True)
 
 
+def test_a_field_that_stray_text_turns_into_a_string_is_reported(spark, inputs, tmp_path, caplog):
+    (tmp_path / "features/b.csv").write_text(HEADER + "5,Gold Plus,n/a,1,,,3\n")
+    table, _ = build_modeling_dataset(spark, *inputs, str(tmp_path / "out"), "id")
+    assert "age" not in table.columns
+    assert "does not suit their role: ['age']" in caplog.text
+
+
 def test_a_validation_table_keeps_its_columns_when_fields_drift(spark, stored, inputs, tmp_path):
     base = stored("base", "id long, plan string, age int, yn string", [(1, "a", 2, "Y"), (2, "b", 4, "N")])
     later = stored("later", "id long, age string, plan string", [(3, "old", "unseen")])
