@@ -43,10 +43,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """Join ``rows`` to a table with one row per key; ``how`` is ``inner``, ``left`` or ``left_semi``.
 
     A small lookup table is broadcast. Otherwise only the lookup rows of hot keys are, one per key, so that hot rows
-    stay where they were read while all others are shuffled.
+    stay where they were read while all others are shuffled. Few rows, such as a micro-batch, first cut a large lookup
+    table down to their own keys, so that it is scanned but not shuffled.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    if fits_broadcast(rows):
+        lookup = lookup.join(F.broadcast(rows.select(column(key)).distinct()), key, "left_semi")
     keys = hot_keys(rows, key)
     if not keys:
         return rows.join(lookup, key, how)

@@ -101,9 +101,9 @@ def with_column_name(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumn("column_no", name).withColumnRenamed("column_no", "column_name")
 
 
-def category_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def category_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_no`` and ``category`` (as text) of every cell of the given columns."""
-    return _unpivot(df, [_text(name) for name in columns], "category", "string", keep)
+    return _unpivot(df, [_text(name) for name in columns], "category", "string")
 
 
 def measure_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

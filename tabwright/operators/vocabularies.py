@@ -140,4 +140,6 @@ def estimate_categories(df: DataFrame, columns: Sequence[str], top: int = TOP_CA
         counts = categories[columns[column_no]] = {category: -negated for negated, category in leaders}
         if len(counts) < top and sum(counts.values()) != rows:
             too_flat.append(columns[column_no])
-    return categories | summarize(df, categorical=too_flat, top=top).categories if too_flat else categories
+    if too_flat:
+        categories |= summarize(df, categorical=too_flat, top=top).categories
+    return categories

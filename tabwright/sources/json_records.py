@@ -10,9 +10,6 @@ from tabwright.operators.records import envelope, row_struct
 from tabwright.sources import files
 from tabwright.sources.intake import OK, RAW_TEXT, STATUS
 
-# Why a record is rejected; the first reason that applies is given.
-REJECTIONS = ("not_object", "bad_type", "no_key")
-
 
 def write_json_lines(df: DataFrame, path: str, keep_nulls: bool = False) -> None:
     """One JSON object per row, replacing earlier output."""
@@ -61,6 +58,7 @@ def _value(field: StructField) -> str:
 def parse_records(records: DataFrame, fields: StructType, key: str, text: str = "vals") -> DataFrame:
     """Give every raw record in column ``text`` a status, and sound records their typed ``fields``.
 
+    The status of an unsound record is the first that applies of ``not_object``, ``bad_type`` and ``no_key``.
     Unknown members are ignored and absent ones are null. A text field keeps any other value as JSON text. All other
     fields must hold null or a value of their type, and floating-point fields also take the string ``"NaN"``. Works on
     batches and streams.

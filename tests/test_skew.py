@@ -1,12 +1,14 @@
 """Joins and running totals when one key holds a third of the rows."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tabwright.operators.ordering import latest_per_key, range_cuts, with_range_number, with_running_totals
 from tabwright.operators.skew import balanced_left_join, hot_keys, lookup_join
-from tests.support import NO_BROADCAST, assert_same_rows, settings
+from tests.support import NO_BROADCAST, assert_same_rows, plan_of, settings
 
 ROWS = 30_000
 
@@ -39,6 +41,16 @@ def test_lookup_join_is_exact_and_balanced(spark, hot, how):
     assert largest_task_share(joined) < 0.15 < largest_task_share(rows.join(lookup, "key", how))
 
 
+def test_few_rows_do_not_shuffle_a_large_lookup_table(spark, table):
+    rows = table("key long", [(3,), (3,), (-1,), (None,)])
+    lookup = spark.range(ROWS).selectExpr("id AS key", "-id AS n")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = lookup_join(rows, lookup, "key", "left")
+        scan_to_join = re.search(r"BroadcastHashJoin .* LeftSemi(?s:.*?)Range", plan_of(joined)).group()
+        assert "Exchange" not in scan_to_join
+        assert_same_rows(joined, [(3, -3), (3, -3), (-1, None), (None, None)])
+
+
 @pytest.mark.parametrize(("hot_left", "hot_right"), [("7", "id"), ("id", "7"), ("null", "null"), ("-1", "-2")])
 def test_left_join_is_exact_and_balanced_whichever_side_is_hot(spark, hot_left, hot_right):
     left, right = skewed(spark, hot_left), skewed(spark, hot_right).withColumnRenamed("id", "other")
