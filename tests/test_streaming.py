@@ -1,6 +1,7 @@
 """Streams under late and repeated arrivals, restarts and crashes. The damaged records are made up for the tests."""
 
 import json
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -125,6 +126,23 @@ def test_daily_metrics_add_up_across_restarts(spark, table, feed, folder):
     )
 
 
+def test_a_running_stream_can_be_stopped_at_any_moment(spark, table, stored, folder):
+    schema = "id long, model_name string, scored_at timestamp_ntz, y_pred int"
+    for _ in range(8):
+        path = stored("arrivals", schema, [(1, "m", day(20), 1)])
+
+    def start(interval):
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+        return monitors.start_daily_metrics(stream, table("id long, y_true int", [(1, 1)]), folder, "id", interval)
+
+    for seconds in (0.3, 0.7, 1.1, 1.5):
+        running = start("10 milliseconds")
+        time.sleep(seconds)
+        running.stop()
+    start(None).awaitTermination()
+    assert values(monitors.daily_metrics(spark, folder).read(), "tp") == [8]
+
+
 def test_each_request_is_answered_once_with_nulls_written(spark, feed, folder, tmp_path):
     query = tmp_path / "totals.sql"
     query.write_text("SELECT 7L AS id, 2 AS visits, 9.5D AS spent")
