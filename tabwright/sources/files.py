@@ -5,6 +5,8 @@ Paths go through Hadoop's file system layer, so whatever works for ``spark.read`
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
@@ -46,16 +48,31 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one UTF-8 file, replacing an earlier one."""
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a fresh name under ``parent``, and remove that folder alone when the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one file, replacing an earlier one."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
