@@ -40,7 +40,7 @@ def _rotation(dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Codes:
-    """For each vector: its packed ``signs`` with their correction ``factor``, and its ``levels`` with their ``step``."""
+    """Each vector's packed ``signs`` with their correction ``factor``, and its ``levels`` with their ``step``."""
 
     signs: np.ndarray
     factor: np.ndarray
@@ -55,7 +55,8 @@ class Codes:
         step = np.abs(rotated).max(axis=1) / MIDDLE_LEVEL
         levels = np.floor(rotated / step[:, None] + MIDDLE_LEVEL + offsets).clip(0, 15).astype(np.uint8)
         high, low = np.hsplit(levels, 2)
-        return cls(np.packbits(rotated > 0, axis=1), factor.astype(np.float32), high << 4 | low, step.astype(np.float32))
+        signs = np.packbits(rotated > 0, axis=1)
+        return cls(signs, factor.astype(np.float32), high << 4 | low, step.astype(np.float32))
 
 
 class CosineEstimator:
@@ -97,7 +98,7 @@ class Cells:
 
     @classmethod
     def sized(cls, cells: float, cosine: float, recall: float, seed: int) -> "Cells":
-        """At least ``cells`` cells, in enough tables for a pair at ``cosine`` to share one with probability ``recall``."""
+        """So many ``cells``, in enough tables for a pair at ``cosine`` to share one with probability ``recall``."""
         if cells <= 1:
             return cls(1, 0, 1, seed)
         depth = ceil(log(cells, 2 * MOST_DIRECTIONS))

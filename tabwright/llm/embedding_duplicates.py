@@ -119,7 +119,8 @@ def _links(nodes: DataFrame, search: CosineSearch, store: Store) -> DataFrame:
     entries = nodes.select("node", *CODE, F.explode("buckets").alias("bucket"))
     cell_tiles = tiles.all_bucket_tiles(entries, search.block_rows, store)
     members = tiles.map_tiles(cell_tiles, partial(_smallest_candidates, search), "bucket long, node long, pivot long")
-    members = store(members.groupBy("node").agg(F.min("pivot").alias("pivot"), F.collect_set("bucket").alias("buckets")))
+    members = members.groupBy("node").agg(F.min("pivot").alias("pivot"), F.collect_set("bucket").alias("buckets"))
+    members = store(members)
 
     blocks = tiles.home_blocks(members.withColumn("load", F.lit(1 / search.block_rows)), store)
     suspects = store(nodes.drop("buckets", "fingerprint").join(members.drop("pivot"), "node").join(blocks, "node"))

@@ -91,6 +91,7 @@ def _plan_sources(sized: DataFrame, weight: Column, settings: MixSettings) -> Da
     sharing = F.sum("weight").over(Window.orderBy(F.try_divide("cap", "weight").desc(), F.desc("source_key")))
     wanted = settings.volume * F.sum("source_size").over(everything)
     block = settings.block_tokens
+    slots_needed = F.expr(f"tokens div source_size * blocks + ceil(tokens % source_size / {block})")
     return (
         sized.groupBy("source_key", "source")
         .agg(F.sum("size").alias("source_size"))
@@ -101,9 +102,7 @@ def _plan_sources(sized: DataFrame, weight: Column, settings: MixSettings) -> Da
         .withColumn("target", F.least("cap", F.col("weight") * F.max("level").over(everything)))
         .withColumn("tokens", F.least(F.round("target").cast("long"), F.floor("cap")))
         .withColumn("blocks", F.ceil(F.col("source_size") / block))
-        .withColumn(
-            "quota", F.expr(f"if(tokens = 0, 0, tokens div source_size * blocks + ceil(tokens % source_size / {block}))")
-        )
+        .withColumn("quota", F.when(F.col("tokens") > 0, slots_needed).otherwise(0))
         .withColumn("first_draw", F.sum("quota").over(by_name) - F.col("quota"))
         .drop("source_rank", "cap", "level")
     )
@@ -118,7 +117,7 @@ def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
 
 
 def _draw_shards(sources: DataFrame, slots: int, settings: MixSettings) -> DataFrame:
-    """For each ``shard`` and source, the ``count`` of the shard's slots that the source fills, and their ``positions``."""
+    """For each ``shard`` and source, the ``count`` and the ``positions`` of the slots that the source fills."""
     portions = sources.where("quota > 0").select(
         "source_key",
         F.expr("first_draw + quota - 1 AS last"),
@@ -190,7 +189,7 @@ class Mix:
         return self._spans().select("shard", "position", "offset", "doc_id", "start", "length", "epoch")
 
     def usage(self) -> DataFrame:
-        """For each document: ``doc_id``, ``size``, ``source_size``, its source's ``target``, words ``taken``, ``source``."""
+        """Each document's ``size`` and words ``taken``, with its ``source``, ``source_size`` and ``target``."""
         taken = self._spans().select(*DOCUMENT, "size", F.col("length").alias("taken"))
         totals = taken.union(self.layout.where("size > 0").withColumn("taken", F.lit(0)))
         totals = totals.groupBy(*DOCUMENT, "size").agg(F.sum("taken").alias("taken"))

@@ -113,7 +113,9 @@ def _first_visits(members: DataFrame, blocks: DataFrame, sizes: TileSizes) -> Da
     return visits.withColumns({"side": F.lit(tiles.BOTH), "component": F.col("node"), "block": F.col("node")})
 
 
-def _remaining_visits(members: DataFrame, nodes: DataFrame, minhash: MinHash, part_rows: int, store: Store) -> DataFrame:
+def _remaining_visits(
+    members: DataFrame, nodes: DataFrame, minhash: MinHash, part_rows: int, store: Store
+) -> DataFrame:
     """Tiles for all candidates that the first visits left undecided. ``nodes`` has signature, block and component."""
     placed = store(members.select("bucket", "node").join(nodes, "node"))
     undecided = (

@@ -97,8 +97,9 @@ def place_pieces(
 
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
     pooled = pieces.select(pool.alias("pool"), F.struct("*").alias("piece"))
+    pooled = pooled.repartitionById(pools, F.col("pool").cast("int"))
     # A total order makes a retried task place every piece as before. Short pieces come first and so stay together.
-    pooled = pooled.repartitionById(pools, F.col("pool").cast("int")).sortWithinPartitions("pool", "piece.length", "piece")
+    pooled = pooled.sortWithinPartitions("pool", "piece.length", "piece")
     carried = ", ".join(f"{quote(name)} {kind}" for name, kind in pieces.dtypes)
     return map_batches(pooled, place, f"{carried}, sequence_id long, offset long")
 

@@ -30,14 +30,14 @@ def _lower(text: Column) -> Column:
 
 
 def host_key(host: Column) -> Column:
-    """``www.example.com`` as ``com.example.www.``; the last dot keeps ``com.example.`` from matching ``com.examples.``."""
+    """``example.com`` as ``com.example.``; the last dot keeps it from being a prefix of ``com.examples.``."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     """A short list such as ``{"example.com/ads/": "block"}`` as a table of ``host``, ``path`` and ``verdict``."""
     rules = [(*rule.partition("/"), verdict) for rule, verdict in verdicts.items()]
-    rows = F.array(*[F.struct(F.lit(host), F.lit(slash + rest), F.lit(verdict)) for host, slash, rest, verdict in rules])
+    rows = F.array(*[F.struct(*map(F.lit, (host, slash + rest, verdict))) for host, slash, rest, verdict in rules])
     return spark.range(1, numPartitions=1).select(
         F.inline(rows.cast("array<struct<host: string, path: string, verdict: string>>"))
     )
@@ -53,7 +53,7 @@ def _range_cuts(probes: DataFrame) -> list[bytes]:
 
 
 def sweep(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """For each of ``probes`` (``key``, ``probe``), the ``entry`` of the longest of the distinct ``prefixes`` of its key.
+    """For each of ``probes`` (``key``, ``probe``), the ``entry`` of the longest listed ``prefix`` of its key.
 
     Each range of keys is swept on its own, and gets a push and a pop for every interval that reaches into it. The
     stack's height is the running sum of pushes and pops; its top is the latest push that reached that height.
@@ -94,10 +94,10 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """For each row of ``pages`` (``page_id``, ``url``): ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
-    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path follows up to ``?`` or
-    ``#``. Both are empty for a null URL or one without ``://``. A rule (``host``, ``path``, ``verdict``) fits its host
-    and all subdomains if the path starts with its own. The longest rule wins, then the one with the longer host, then
-    ``block``. Without one, ``rule`` is null and the verdict is ``default``.
+    The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lower-cased; the path follows up to ``?``
+    or ``#``. Both are empty for a null URL or one without ``://``. A rule (``host``, ``path``, ``verdict``) fits its
+    host and all subdomains if the path starts with its own. The longest rule wins, then the one with the longer host,
+    then ``block``. Without one, ``rule`` is null and the verdict is ``default``.
 
     A rule's null path fits all paths; a rule without a host or a known verdict fits nothing. URLs of any length are
     matched whole. Repeated rows and null ids get a row each, other columns are ignored, and either table may be empty.
