@@ -1,17 +1,18 @@
 """The four rule sets (modes, means, vocabularies, scalers), learned together and applied together."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from tabwright.functions.columns import column_types, is_numeric, is_text
 from tabwright.operators.encoding import one_hot
 from tabwright.operators.imputation import fill_gaps, learn_means, learn_modes, stored_fill
 from tabwright.operators.scaling import Scaler, learn_scalers, standardize
 from tabwright.operators.schemas import columns_by_type
-from tabwright.operators.summary import TOP_CATEGORIES, Moments, summarize
+from tabwright.operators.summary import TOP_CATEGORIES, Moments, TableSummary, summarize
 from tabwright.runtime import small_table
 
 
@@ -71,30 +72,33 @@ class Rules:
         return small_table(spark, rows, schema)
 
 
-def fit_rules(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], top: int = TOP_CATEGORIES) -> Rules:
-    """Learn all four rule sets from one scan.
+def learn_rules(summary: TableSummary, types: Mapping[str, DataType]) -> Rules:
+    """All four rule sets for the summarized columns, in the summary's order.
 
     Vocabularies and scalers describe the table after its gaps are filled, yet need no second scan. Filling only adds
     rows to the category that already leads, and adds a known number of equal values to each numeric column.
     """
-    types = column_types(df)
-    summary = summarize(df, numeric, categorical, top)
     filled = {
         name: values + Moments.of_copies(stored_fill(values.mean, types[name]), summary.row_count - values.count)
         for name, values in summary.moments.items()
         if values.count
     }
     return Rules(
-        numeric=list(numeric),
-        categorical=list(categorical),
+        numeric=list(summary.moments),
+        categorical=list(summary.categories),
         modes=learn_modes(summary),
         means=learn_means(summary),
         vocabularies=summary.vocabularies,
         scalers=learn_scalers(filled),
-        coded=[name for name in categorical if is_numeric(types[name])],
+        coded=[name for name in summary.categories if is_numeric(types[name])],
     )
 
 
+def fit_rules(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str], top: int = TOP_CATEGORIES) -> Rules:
+    """Learn all four rule sets from one scan."""
+    return learn_rules(summarize(df, numeric, categorical, top), column_types(df))
+
+
 def fit_rules_by_type(df: DataFrame, exclude: Collection[str] = (), top: int = TOP_CATEGORIES) -> Rules:
     """Learn rules for every numeric and string column that is not excluded."""
     return fit_rules(df, *columns_by_type(df, exclude), top)

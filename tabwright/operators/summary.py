@@ -2,7 +2,7 @@
 
 Each row is unpivoted into one cell per column, and a single aggregation counts the categories and measures the
 numbers. The plan is the same for five columns or five hundred: one scan, map-side pre-aggregation, and a result of
-at most ``top + 1`` rows per column.
+at most ``top + 1`` rows per column. A few numeric columns alone need no grouping, and are measured side by side.
 """
 
 import math
@@ -18,6 +18,9 @@ from tabwright.operators.ordering import first_per_group
 TOP_CATEGORIES = 50
 STATISTICS = ("count", "mean", "stddev", "min", "max")
 
+# Beyond this, the aggregates of all columns no longer fit into one generated method, and cells are quicker.
+MOST_SIDE_BY_SIDE = 20
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -134,10 +137,22 @@ def tally(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) ->
     return with_column_name(tallied, [*numeric, *categorical])
 
 
+def _summarize_side_by_side(df: DataFrame, numeric: Sequence[str]) -> TableSummary:
+    numbers = df.selectExpr(*[f"{_number(name)} AS number_{place}" for place, name in enumerate(numeric)])
+    functions = ("count", "avg", "stddev_samp", "min", "max")
+    measures = [f"struct({', '.join(f'{function}({name})' for function in functions)})" for name in numbers.columns]
+    row_count, *measured = numbers.selectExpr("count(*)", *measures).first()
+    moments = [Moments(*values) for values in measured]
+    exact = [Moments.of_copies(found.min, found.count) if found.min == found.max else found for found in moments]
+    return TableSummary(row_count, dict(zip(numeric, exact)), {}, {})
+
+
 def summarize(
     df: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), top: int = TOP_CATEGORIES
 ) -> TableSummary:
     """Summarize the given columns with a single action."""
+    if not categorical and 0 < len(numeric) <= MOST_SIDE_BY_SIDE:
+        return _summarize_side_by_side(df, numeric)
     moments = dict.fromkeys(numeric, Moments())
     categories = {name: {} for name in categorical}
     null_counts = dict.fromkeys(categorical, 0)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.functions.draws import DEFAULT_SEED
 from tabwright.operators.rules import Rules, SkippedColumn, fit_rules_by_type
 from tabwright.operators.splits import HOLDOUT_FRACTION, stratified_split
+from tabwright.plans.refresh import start_rules
 from tabwright.sources.rule_files import RuleFolder
 from tabwright.sources.tables import write_tables
 
@@ -30,12 +31,14 @@ class PreparedSplit(NamedTuple):
 
 
 def fit_and_apply_rules(
-    spark: SparkSession, input_path: str, rule_folder: str, exclude: Collection[str] = ()
+    spark: SparkSession, input_path: str, rule_folder: str, exclude: Collection[str] = (), month: str = "first"
 ) -> Prepared:
-    """Learn and save rules for all numeric and string columns of a Parquet table, and apply them to it."""
+    """Learn and save rules for all numeric and string columns of a Parquet table, and apply them to it.
+
+    The table's tally is saved under the name ``month``, so that later months can be folded into the rules.
+    """
     table = spark.read.parquet(input_path)
-    rules = fit_rules_by_type(table, exclude)
-    RuleFolder(spark, rule_folder).save(rules)
+    rules = start_rules(table, month, rule_folder, exclude)
     return Prepared(rules.apply(table), rules, [])
 
 

@@ -2,21 +2,24 @@
 
 The top categories of all months cannot be told from each month's top categories. Each month therefore leaves a full
 tally (every category's count and every numeric column's moments) as a Parquet table beside the rules.
+``tallies.json`` lists the months that count, with their columns, and tells which values the scalers describe.
 """
 
 import logging
 import re
-from collections import defaultdict
 from collections.abc import Collection
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StructType
 
-from tabwright.operators.imputation import learn_means, learn_modes
-from tabwright.operators.rules import Rules
+from tabwright.functions.columns import is_numeric
+from tabwright.operators.rules import Rules, learn_rules
 from tabwright.operators.scaling import learn_scalers
 from tabwright.operators.schemas import columns_by_type
 from tabwright.operators.summary import STATISTICS, Moments, TableSummary, rank_categories, tally
+from tabwright.sources import files
 from tabwright.sources.rule_files import RuleFolder
 
 log = logging.getLogger(__name__)
@@ -24,28 +27,79 @@ log = logging.getLogger(__name__)
 MONTH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
 
-def _combine(tallies: DataFrame) -> TableSummary:
-    """Add up monthly tallies. A column that is numeric in one month and text in another is left out."""
-    moments, rows = defaultdict(Moments), defaultdict(int)
-    for part in sorted(tallies.where("is_numeric").collect(), key=lambda part: (part.month, part.column_name)):
-        moments[part.column_name] += Moments(*(part[name] for name in STATISTICS))
-        rows[part.column_name] += part.row_count
+class MissingTalliesError(ValueError):
+    """A folder has rules, but no record of the rows behind them."""
 
-    texts = tallies.where("NOT is_numeric")
+
+@dataclass(frozen=True)
+class _History:
+    """The schema of each month's tallied columns, oldest first, and whether scalers describe values after filling."""
+
+    months: dict[str, dict]
+    scales_filled_values: bool
+
+    def column_types(self) -> dict[str, DataType]:
+        """Each column's type in the union of all months. One that is numeric in some and text in others is left out."""
+        seen: dict[str, set[DataType]] = {}
+        for schema in self.months.values():
+            for field in StructType.fromJson(schema):
+                seen.setdefault(field.name, set()).add(field.dataType)
+        types = {}
+        for name, kinds in seen.items():
+            if len(kinds) == 1:
+                (types[name],) = kinds
+            elif all(map(is_numeric, kinds)):
+                types[name] = LongType() if all(isinstance(kind, IntegralType) for kind in kinds) else DoubleType()
+            else:
+                log.warning("%s is numeric in some months and text in others; it gets no rules", name)
+        return types
+
+
+def _combine(tallies: DataFrame, types: dict[str, DataType]) -> TableSummary:
+    """Add up monthly tallies of the given columns, in their order."""
+    moments = {name: Moments() for name, kind in types.items() if is_numeric(kind)}
+    categories = {name: {} for name in types if name not in moments}
+    null_counts, rows = dict.fromkeys(categories, 0), dict.fromkeys(moments, 0)
+    texts = tallies.where(F.col("column_name").isin(list(categories)))
     counts = texts.groupBy("column_name", "category").agg(F.sum("row_count").alias("row_count"))
-    categories, null_counts = {}, defaultdict(int)
-    for entry in sorted(rank_categories(counts).collect(), key=lambda entry: (entry.column_name, entry.slot)):
-        leading = categories.setdefault(entry.column_name, {})
-        if entry.category is None:
+    numbers = tallies.where(F.col("column_name").isin(list(moments)))
+    entries = rank_categories(counts).unionByName(numbers, allowMissingColumns=True).collect()
+    for entry in sorted(entries, key=lambda entry: (entry.month or "", entry.slot or 0)):
+        if entry.column_name in moments:
+            moments[entry.column_name] += Moments(*(entry[name] for name in STATISTICS))
+            rows[entry.column_name] += entry.row_count
+        elif entry.category is None:
             null_counts[entry.column_name] = entry.row_count
         else:
-            leading[entry.category] = entry.row_count
+            categories[entry.column_name][entry.category] = entry.row_count
+    return TableSummary(max(rows.values(), default=0), moments, categories, null_counts)
+
+
+def _add_month(
+    table: DataFrame, month: str, rule_folder: str, exclude: Collection[str], history: _History
+) -> tuple[Rules, TableSummary]:
+    if not MONTH_NAME.fullmatch(month):
+        raise ValueError(f"name the month with letters, digits, '-' and '_', not {month!r}")
+    spark, (numeric, categorical) = table.sparkSession, columns_by_type(table, exclude)
+    tallied = tally(table, numeric, categorical)
+    tallied.write.parquet(f"{rule_folder}/tallies/month={month}", mode="overwrite")
+    schema = StructType([table.schema[name] for name in [*numeric, *categorical]])
+    history = replace(history, months=history.months | {month: schema.jsonValue()})
+    files.write_json(spark, f"{rule_folder}/tallies.json", asdict(history))
+
+    tallies = spark.read.schema(f"{tallied.schema.toDDL()}, month string").parquet(f"{rule_folder}/tallies")
+    types = history.column_types()
+    summary = _combine(tallies.where(F.col("month").isin(list(history.months))), types)
+    rules = learn_rules(summary, types)
+    if not history.scales_filled_values:
+        rules = replace(rules, scalers=learn_scalers(summary.moments))
+    RuleFolder(spark, rule_folder).save(rules)
+    return rules, summary
 
-    for name in sorted(moments.keys() & categories.keys()):
-        log.warning("%s is numeric in some months and text in others; it gets no rules", name)
-        del moments[name], categories[name]
-    null_counts = {name: null_counts[name] for name in categories}
-    return TableSummary(max(rows.values(), default=0), dict(moments), categories, null_counts)
+
+def start_rules(table: DataFrame, month: str, rule_folder: str, exclude: Collection[str] = ()) -> Rules:
+    """Fit and save rules by type, with the tally that a refresh needs. Earlier months in the folder no longer count."""
+    return _add_month(table, month, rule_folder, exclude, _History({}, scales_filled_values=True))[0]
 
 
 def refresh_rules(
@@ -53,24 +107,14 @@ def refresh_rules(
 ) -> TableSummary:
     """Fold one month's Parquet table into the saved rules, with the result of a single fit on all months so far.
 
-    A month that is added again replaces its own tally, and the order of months does not matter. The scalers describe
-    the values as delivered, before any gaps are filled.
+    A month that is added again replaces its own tally. Columns keep the order in which they first came. Scalers stay
+    of the kind that the folder has: of filled values if it was fitted, and of values as delivered if a refresh began
+    it. A folder that has rules but no tallies is refused, as its months would be lost.
     """
-    if not MONTH_NAME.fullmatch(month):
-        raise ValueError(f"name the month with letters, digits, '-' and '_', not {month!r}")
-    table = spark.read.parquet(input_path)
-    numeric, categorical = columns_by_type(table, exclude)
-    tallied = tally(table, numeric, categorical).withColumn("is_numeric", F.col("column_name").isin(numeric))
-    tallied.write.parquet(f"{rule_folder}/tallies/month={month}", mode="overwrite")
-
-    summary = _combine(spark.read.schema(f"{tallied.schema.toDDL()}, month string").parquet(f"{rule_folder}/tallies"))
-    rules = Rules(
-        numeric=list(summary.moments),
-        categorical=list(summary.categories),
-        modes=learn_modes(summary),
-        means=learn_means(summary),
-        vocabularies=summary.vocabularies,
-        scalers=learn_scalers(summary.moments),
-    )
-    RuleFolder(spark, rule_folder).save(rules)
-    return summary
+    try:
+        history = _History(**files.read_json(spark, f"{rule_folder}/tallies.json"))
+    except FileNotFoundError:
+        if files.matching_names(spark, f"{rule_folder}/*.json"):
+            raise MissingTalliesError(f"{rule_folder} has rules without tallies; fit them again first") from None
+        history = _History({}, scales_filled_values=False)
+    return _add_month(spark.read.parquet(input_path), month, rule_folder, exclude, history)[1]

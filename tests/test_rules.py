@@ -2,7 +2,7 @@
 
 import json
 import statistics
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from decimal import Decimal
 
 import pytest
@@ -19,7 +19,7 @@ from tabwright.operators.rules import fit_rules, fit_rules_by_type
 from tabwright.operators.stages import RuleEstimator
 from tabwright.operators.summary import Moments, summarize
 from tabwright.plans.preparation import apply_saved_rules, fit_and_apply_rules, prepare_without_leakage
-from tabwright.plans.refresh import refresh_rules
+from tabwright.plans.refresh import MissingTalliesError, refresh_rules
 from tabwright.sources.files import BrokenFileError, write_text
 from tabwright.sources.rule_files import RuleFolder
 from tests.support import NAN, assert_same_rows, plan_of, same_value, values
@@ -243,6 +243,39 @@ def test_refreshing_equals_one_fit_in_any_order(spark, stored, tmp_path):
         assert RuleFolder(spark, folder).load().modes == {"s": "steady"}
 
 
+def test_fitting_and_then_refreshing_equals_one_fit_on_both_months(spark, stored, tmp_path):
+    stale = stored("stale", "z int", [(1000,)])
+    january = stored("jan", "z int, t string, a double, s string", [(1, "x", None, "p"), (None, "y", 2.0, None)] * 2)
+    february = stored("feb", "s string, a double, z long, new double", [("q", 7.0, 4, 1.0), ("q", NAN, 8, 3.0)] * 3)
+    folder = str(tmp_path / "rules")
+    refresh_rules(spark, stale, "dec", folder)
+    fit_and_apply_rules(spark, january, folder, month="jan")
+    refresh_rules(spark, february, "feb", folder)
+    both = spark.read.parquet(january).unionByName(spark.read.parquet(february), allowMissingColumns=True)
+    refreshed, whole = RuleFolder(spark, folder).load(), fit_rules_by_type(both)
+    assert replace(refreshed, means={}, scalers={}) == replace(whole, means={}, scalers={})
+    assert refreshed.apply(both).columns == whole.apply(both).columns
+    assert_same_rows(refreshed.as_table(spark), whole.as_table(spark))
+
+
+def test_rules_without_tallies_are_not_refreshed(spark, stored, tmp_path):
+    path, folder = stored("month", "n double", [(1.0,)]), RuleFolder(spark, str(tmp_path / "rules"))
+    folder.save_means({"n": 5.0})
+    with pytest.raises(MissingTalliesError):
+        refresh_rules(spark, path, "feb", folder.path)
+    assert folder.load_means() == {"n": 5.0}
+
+
+def test_numbers_alone_are_summarized_like_those_beside_categories(table):
+    schema = "a double, b int, c double, d double, s string"
+    df = table(schema, [(0.1, 1, None, 2.0, "x")] * 2 + [(0.1, None, NAN, 5.0, "y")])
+    for rows in (df, df.limit(1), df.limit(0)):
+        alone, mixed = summarize(rows, list("abcd")), summarize(rows, list("abcd"), ["s"])
+        assert alone.row_count == mixed.row_count
+        for name in "abcd":
+            assert astuple(alone.moments[name]) == pytest.approx(astuple(mixed.moments[name]))
+
+
 def test_the_holdout_does_not_shape_the_rules(spark, stored, tmp_path):
     path = stored("t", "id long, y int, n double, s string", [(at, at % 2, at * at / 7, f"v{at}") for at in range(40)])
     training, holdout, rules = prepare_without_leakage(spark, path, str(tmp_path / "out"), "id", "y")
