@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.naming import indicator_names, name_token_column
-from tabwright.operators.summary import TOP_CATEGORIES, category_cells, rank_categories, summarize, with_column_name
+from tabwright.operators.summary import TOP_CATEGORIES, category_cells, rank_categories, with_column_name
 from tabwright.runtime import small_table
 
 # A frequent-items sketch of this size counts within 0.0003 of the number of rows.
@@ -117,11 +117,22 @@ def vocabulary_coverage(
     )
 
 
+def _some_values(df: DataFrame, name: str, wanted: int) -> list[str]:
+    """At least so many values of a column that has thousands. Its first rows nearly always show enough of them."""
+    cells = category_cells(df, [name]).select("category").dropna()
+    seen = {value for (value,) in cells.take(SKETCH_ITEMS)}
+    if len(seen) < wanted:
+        by_hash = cells.groupBy(F.pmod(F.hash("category"), F.lit(2 * wanted))).agg(F.min("category"))
+        seen |= {value for _, value in by_hash.collect()}
+    return sorted(seen)
+
+
 def estimate_categories(df: DataFrame, columns: Sequence[str], top: int = TOP_CATEGORIES) -> dict[str, dict[str, int]]:
     """Each column's most frequent values with estimated counts, shuffling fixed-size sketches instead of values.
 
     Sketches are merged in two steps, so no task receives one from every other task. A sketch reports only values
-    that stand out from its error. Columns too flat for ``top`` such values are counted exactly instead.
+    that stand out from its error. In a column too flat for ``top`` such values, all others are equally rare within
+    that error, so any values seen fill the free slots, with a count of 1.
     """
     estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_ITEMS}), {SKETCH_ITEMS})"
     ranked = f"array_sort(transform({estimate}, entry -> struct(-entry.count AS negated, entry.item)))"
@@ -135,11 +146,9 @@ def estimate_categories(df: DataFrame, columns: Sequence[str], top: int = TOP_CA
         .collect()
     )
     categories = {name: {} for name in columns}
-    too_flat = []
     for column_no, leaders, rows in estimates:
-        counts = categories[columns[column_no]] = {category: -negated for negated, category in leaders}
+        name, counts = columns[column_no], {category: -negated for negated, category in leaders}
         if len(counts) < top and sum(counts.values()) != rows:
-            too_flat.append(columns[column_no])
-    if too_flat:
-        categories |= summarize(df, categorical=too_flat, top=top).categories
+            counts = dict.fromkeys(_some_values(df, name, top), 1) | counts
+        categories[name] = dict(sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:top])
     return categories

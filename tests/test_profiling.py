@@ -76,6 +76,7 @@ def test_estimated_vocabularies_stay_within_their_error(spark):
     df = spark.range(200_000, numPartitions=4).selectExpr(
         "string(if(id % 2 = 0, id, -int(sqrt(id % 9973)))) AS long_tail",
         "string(id % 70000) AS flat",
+        "string(if(id < 20000, 0, id)) AS flat_after_a_run",
         "nullif(string(id % 3), '0') AS few",
         "string(null) AS nothing",
     )
