@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabwright.functions.columns import any_of, column, is_floating, is_text, quote, with_computed
-from tabwright.functions.json_text import MICROSECOND_TIMESTAMPS, STRICT_SYNTAX, sole_object, to_json, writing_options
+from tabwright.functions.json_text import (
+    MICROSECOND_TIMESTAMPS,
+    STRICT_SYNTAX,
+    members_as_written,
+    sole_object,
+    to_json,
+    writing_options,
+)
 from tabwright.operators.records import envelope, row_struct
 from tabwright.sources import files
 from tabwright.sources.intake import OK, RAW_TEXT, STATUS
 
+# How a text field reads if Spark has respelled a number for it, alone or inside an array or object.
+RESPELLED = r'^(?:[\[{]|(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")$)'
+
 
 def write_json_lines(df: DataFrame, path: str, keep_nulls: bool = False) -> None:
     """One JSON object per row, replacing earlier output."""
@@ -52,7 +62,7 @@ def _value(field: StructField) -> str:
     name = quote(field.name)
     if is_floating(field.dataType):
         return f"if(__texts.{name} = 'NaN', cast('NaN' AS {field.dataType.simpleString()}), __typed.{name})"
-    return f"__typed.{name}"
+    return f"nvl(__written.{name}, __typed.{name})" if is_text(field.dataType) else f"__typed.{name}"
 
 
 def parse_records(records: DataFrame, fields: StructType, key: str, text: str = "vals") -> DataFrame:
@@ -63,7 +73,8 @@ def parse_records(records: DataFrame, fields: StructType, key: str, text: str =
     fields must hold null or a value of their type, and floating-point fields also take the string ``"NaN"``. Works on
     batches and streams.
 
-    A clean record is parsed once. Any other is also read as text, which tells a misfit from an absent member.
+    A clean record is parsed once. Any other is also read as text, which tells a misfit from an absent member. So is
+    one with a number in a text field, which keeps its spelling.
     """
     raw, unclean = column(text), F.col("__clean").isNull()
     texts = StructType([StructField(name, StringType()) for name in fields.names])
@@ -73,6 +84,10 @@ def parse_records(records: DataFrame, fields: StructType, key: str, text: str =
             "__typed": F.coalesce("__clean", F.from_json(raw, fields, STRICT_SYNTAX)),
         }
     )
+    if text_names := [field.name for field in fields if is_text(field.dataType)]:
+        values = F.array(*[F.col("__typed")[name] for name in text_names])
+        respelled = F.exists(values, lambda value: value.rlike(RESPELLED))
+        parsed = parsed.withColumn("__written", F.when(respelled, members_as_written(raw, text_names)))
     misfits = [
         f"__texts.{quote(field.name)} IS NOT NULL AND {_value(field)} IS NULL"
         for field in fields

@@ -49,6 +49,11 @@ JSON_CASES = {
     '{"id": 1, "real": "NaN", "whole": -2, "word": ""}': ("ok", 1, "", -2, NAN),
     '{"id": 2, "word": {"a": [1]}, "Whole": "x", "more": {"whole": 9}}': ("ok", 2, '{"a":[1]}', None, None),
     '{"id": 3, "word": true, "whole": null}': ("ok", 3, "true", None, None),
+    '{"id": 4, "word": 1.50, "real": 1.50}': ("ok", 4, "1.50", None, 1.5),
+    '{"id": 4, "word": -1e999, "real": "NaN"}': ("ok", 4, "-1e999", None, NAN),
+    '{"id": 4, "word": 0.12345678901234567890123}': ("ok", 4, "0.12345678901234567890123", None, None),
+    '{"id": 4, "word": [1E2, "\\"3.10", {"7.0": -0}]}': ("ok", 4, '[1E2,"\\"3.10",{"7.0":-0}]', None, None),
+    '{"id": 4, "word": "1.50"}': ("ok", 4, "1.50", None, None),
     None: ("not_object", *NOTHING),
     "": ("not_object", *NOTHING),
     "null": ("not_object", *NOTHING),
@@ -160,4 +165,4 @@ def test_json_records_get_the_first_status_that_applies(spark, table, ansi):
 def test_filtering_by_status_does_not_repeat_the_parsing(spark, stored):
     records = spark.read.parquet(stored("records", "vals string", [(json.dumps({"id": 1}),)]))
     parsed = parse_records(records, FIELDS, "id")
-    assert plan_of(sound_rows(parsed)).count("from_json") == plan_of(parsed).count("from_json") == 3
+    assert plan_of(sound_rows(parsed)).count("from_json") == plan_of(parsed).count("from_json") == 4
