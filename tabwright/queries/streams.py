@@ -4,6 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.functions.json_text import MICROSECOND_TIMESTAMPS
 from tabwright.models.training import TrainingOptions
 from tabwright.operators.profiling import CONTROL, TEST
 from tabwright.operators.summary import STATISTICS
@@ -23,9 +24,8 @@ from tabwright.queries.training import SETTINGS, save_churn_package
 from tabwright.queries.views import scaled_view
 from tabwright.runtime import scratch_folder
 from tabwright.sources import files
-from tabwright.sources.json_records import read_json_lines
 from tabwright.streaming import lookups, monitors, records
-from tabwright.streaming.runner import BATCH, StreamFolder, read_appended, watch_parquet
+from tabwright.streaming.runner import StreamFolder, read_appended, watch_parquet
 
 ACTIVITY_TOTALS_QUERY = f"file:{Path(__file__).resolve().with_name('activity_totals.sql')}"
 ANSWER_SCHEMA = """
@@ -92,4 +92,4 @@ def stream_lookups(spark: SparkSession, folder: str) -> DataFrame:
     job, requests = _new_job(spark), _watch(spark, folder, "lookup_requests")
     register(spark, folder, "account_activity")
     lookups.start_answering(requests, ACTIVITY_TOTALS_QUERY, job, KEY, {"activity_count": 0}).awaitTermination()
-    return read_json_lines(spark, job.output, ANSWER_SCHEMA).drop(BATCH)
+    return read_appended(spark, job.output, ANSWER_SCHEMA, "json", mode="FAILFAST", **MICROSECOND_TIMESTAMPS)

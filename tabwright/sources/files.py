@@ -34,6 +34,12 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and that Spark has written to the end."""
+    file_system, location = _locate(spark, f"{pattern}/_SUCCESS")
+    return [status.getPath().getParent().toString() for status in file_system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

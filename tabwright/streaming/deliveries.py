@@ -1,13 +1,15 @@
 """Loading CSV files as they land in a folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabwright.sources import files
 from tabwright.sources.csv_lines import ingest_lines, number_lines, read_text_splits
-from tabwright.sources.intake import RAW_TEXT, STATUS, Intake, read_intake
-from tabwright.streaming.runner import StreamFolder, batch_path, file_reader, start
+from tabwright.sources.intake import PART, RAW_TEXT, STATUS, Intake
+from tabwright.streaming.runner import StreamFolder, batch_path, file_reader, read_appended, start
 
 
 def start_loading_csv(
@@ -17,14 +19,17 @@ def start_loading_csv(
     folder: StreamFolder,
     key: str,
     interval: str | None = None,
+    *,
+    as_delivered: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> StreamingQuery:
     """Append the typed rows of each new file to the output, and its unsound lines to the output's quarantine.
 
-    Files must appear whole, for example by a rename. Each is loaded once, and a large one by many tasks.
+    Files must appear whole, for example by a rename. Each is loaded once, and a large one by many tasks. Where a
+    transfer renames or splits deliveries, ``as_delivered`` gives lines their original ``file_name`` and ``line_no``.
     """
 
     def handle_batch(splits: DataFrame, batch_id: int) -> None:
-        ingest_lines(number_lines(splits), fields, key, batch_path(folder.output, batch_id))
+        ingest_lines(as_delivered(number_lines(splits)), fields, key, batch_path(folder.output, batch_id))
 
     files.make_folder(spark, folder.output)
     return start(read_text_splits(file_reader(spark), landing_path), handle_batch, folder, interval)
@@ -33,4 +38,5 @@ def start_loading_csv(
 def loaded_csv(spark: SparkSession, folder: StreamFolder, fields: StructType) -> Intake:
     """Everything that ``start_loading_csv`` has loaded so far."""
     origin = f"file_name string, line_no long, delivered_at timestamp, {STATUS} string, {RAW_TEXT} string"
-    return read_intake(spark, folder.output, StructType([*StructType.fromDDL(origin), *fields]), fields)
+    schema = StructType([*StructType.fromDDL(origin), *fields]).add(PART, "string")
+    return Intake(read_appended(spark, folder.output, schema), fields)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabwright.runtime import default_settings
+from tabwright.sources import files
 
 # No row is ever too late, so state has no watermark and grows with the ids seen. RocksDB keeps it off the heap.
 STATE_STORE_SETTINGS = {
@@ -92,6 +93,9 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH}={batch_id}"
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that all micro-batches so far appended to a Parquet output."""
-    return spark.read.parquet(path).drop(BATCH)
+def read_appended(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows that finished micro-batches appended to an output. Without ``schema``, there must be at least one."""
+    folders = files.finished_folders(spark, f"{path}/{BATCH}=*")
+    return spark.read.load(folders, file_format, schema, basePath=path, **options).drop(BATCH)

@@ -5,6 +5,8 @@ import time
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -81,6 +83,14 @@ def test_records_are_prepared_once(spark, stored, feed, folder, schema_path, tmp
     assert read_appended(spark, folder.quarantine).collect() == [(2, "not_object", '{"id": 7, "pl')]
 
 
+def test_an_unfinished_batch_is_not_read(spark, stored, tmp_path):
+    stored("output/micro_batch=0", "id long", [(1,)])
+    (tmp_path / "output/micro_batch=1").mkdir()
+    pq.write_table(pa.table({"id": [2]}), tmp_path / "output/micro_batch=1/part-0.parquet")
+    assert read_appended(spark, str(tmp_path / "output")).collect() == [(1,)]
+    assert read_appended(spark, str(tmp_path), "id long").collect() == []
+
+
 def test_stream_scores_equal_batch_scores(spark, table, stored, feed, folder, tmp_path):
     rows = [(key, "ab"[key % 2], float(key % 7), int(key % 7 > 3 or key % 6 == 1)) for key in range(200)]
     path = stored("fit", "id long, plan string, debt double, y int", rows)
