@@ -55,6 +55,11 @@ def first_roles(lines: Iterable[tuple[str | None, str | None]]) -> dict[str, str
     return roles
 
 
+def numeric_fields(roles: Mapping[str, str | None]) -> set[str]:
+    """The fields whose role calls for numbers."""
+    return {name for name, role in roles.items() if NumericType in ROLE_TYPES.get(role, ())}
+
+
 def select_by_role(
     df: DataFrame, roles: Mapping[str, str | None], key: str, exclude: Collection[str] = ()
 ) -> RoleSelection:

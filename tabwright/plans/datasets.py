@@ -13,7 +13,7 @@ from tabwright.operators.roles import select_by_role
 from tabwright.operators.sampling import sample_to_size
 from tabwright.operators.targets import attach_targets, refuse_repeated_keys, repeated_keys, target_columns
 from tabwright.plans.ingestion import ingest_csv
-from tabwright.runtime import small_table
+from tabwright.runtime import materialize, small_table
 from tabwright.sources import files
 from tabwright.sources.role_lists import read_roles
 from tabwright.sources.rule_files import RuleFolder
@@ -45,7 +45,9 @@ def learn_recipe(
         log.warning("Leaving out fields whose type does not suit their role: %s", mistyped)
     files.write_json(spark, f"{output_folder}/fields.json", [status._asdict() for status in selection.statuses])
     recipe = fit_recipe_by_role(features, selection)
-    RuleFolder(spark, f"{output_folder}/rules").save_recipe(recipe)
+    saved = RuleFolder(spark, f"{output_folder}/rules")
+    saved.save_record_schema(features.schema)
+    saved.save_recipe(recipe)
     return recipe
 
 
@@ -78,8 +80,8 @@ def build_modeling_dataset(
         refuse_repeated_keys(targets, key)
     _report_repeated_keys(targets, key, f"{output_folder}/repeated_target_keys")
 
-    intake = ingest_csv(spark, features_path, f"{output_folder}/intake", key, fields, archived)
-    joined = attach_targets(select_columns(intake.sound(), intake.fields.names), targets, key)
+    intake = ingest_csv(spark, features_path, f"{output_folder}/intake", key, fields, archived, roles_path)
+    joined = materialize(attach_targets(select_columns(intake.sound(), intake.fields.names), targets, key), "joined")
     recipe = learn_recipe(select_columns(joined, intake.fields.names), roles_path, output_folder, key, exclude)
     if wanted_rows is not None:
         joined = sample_to_size(joined, key, wanted_rows)

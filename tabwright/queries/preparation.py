@@ -37,12 +37,13 @@ from tabwright.queries.views import role_view, scaled_view
 from tabwright.runtime import scratch_folder
 
 # The columns in which the role-driven tables are shown.
-DELIVERY_LAYOUT = """
+DELIVERY_INPUTS = """
     customer_key bigint, tenure_months int, monthly_charge double, balance double, support_calls int, data_kb bigint,
     upsell_propensity double, risk_index double, autopay int, paperless int,
     segment_slot int, tariff_slot int, device_model_slot int, pay_method_slot int, promo_code_slot int,
-    credit_class_slot int, flg_opted_in int, flg_on_contract int, churned int, upgraded int
+    credit_class_slot int, flg_opted_in int, flg_on_contract int
 """
+DELIVERY_LAYOUT = f"{DELIVERY_INPUTS}, churned int, upgraded int"
 SNAPSHOT_LAYOUT = """
     customer_key bigint, tenure_months int, monthly_charge double, balance double, support_calls int, data_kb bigint,
     outage_minutes bigint, upsell_propensity double, risk_index double, autopay int, has_video int, paperless int,
@@ -85,8 +86,8 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     names = indicator_names(vocabularies)
 
     def hot(source: str) -> Column:
-        slot = encoding.vocabulary_slot(source, vocabularies.get(source, []))
-        return F.get(F.expr(text_array(names.get(source, []))), slot - 1).alias(f"{source}_hot")
+        indicators = names.get(source, [])
+        return F.get(F.expr(text_array(indicators)), encoding.active_slot(indicators) - 1).alias(f"{source}_hot")
 
     return wide.select(KEY, *CATEGORIES, *map(hot, CATEGORIES))
 
@@ -127,13 +128,15 @@ def prepare_without_leakage(spark: SparkSession, folder: str) -> DataFrame:
     return view.withColumnRenamed(CHURNED, "y_true")
 
 
-def _dataset(spark: SparkSession, folder: str, features_path: str, archived: bool) -> datasets.ModelingDataset:
+def build_delivery_dataset(
+    spark: SparkSession, folder: str, features_path: str, output_folder: str, archived: bool
+) -> datasets.ModelingDataset:
     return datasets.build_modeling_dataset(
         spark,
         features_path=features_path,
         targets_path=table_path(folder, "customer_targets"),
         roles_path=table_path(folder, "field_roles"),
-        output_folder=scratch_folder(spark, "modeling-dataset"),
+        output_folder=output_folder,
         key=KEY,
         exclude=RETIRED_FIELDS,
         fields=CORE_FIELDS,
@@ -143,12 +146,14 @@ def _dataset(spark: SparkSession, folder: str, features_path: str, archived: boo
 
 def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The training table of the archived deliveries in full width: key, numbers, flags, indicators and targets."""
-    return _dataset(spark, folder, table_path(folder, "feature_csv_lines"), archived=True).table
+    lines, work = table_path(folder, "feature_csv_lines"), scratch_folder(spark, "dataset")
+    return build_delivery_dataset(spark, folder, lines, work, archived=True).table
 
 
 def dataset_from_csv_files(spark: SparkSession, folder: str, csv_folder: str) -> DataFrame:
     """The training table that CSV files, the targets and the field roles give, as written and folded into slots."""
-    written, recipe = _dataset(spark, folder, csv_folder, archived=False)
+    work = scratch_folder(spark, "dataset")
+    written, recipe = build_delivery_dataset(spark, folder, csv_folder, work, archived=False)
     without_values = set(recipe.rules.numeric) - set(recipe.rules.means)
     return role_view(written.drop(*without_values), recipe.rules, DELIVERY_LAYOUT)
 

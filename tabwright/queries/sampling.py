@@ -47,7 +47,8 @@ def sample_per_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """Who is in the training table and who is in the holdout table, which has exactly a tenth of each class."""
-    training, holdout = splits.stratified_split(labelled_customers(spark, folder), KEY, CHURNED)
+    customers = materialize(labelled_customers(spark, folder), "customers")
+    training, holdout = splits.stratified_split(customers, KEY, CHURNED)
     members = [KEY, f"{CHURNED} AS y_true"]
     return training.selectExpr(*members, "false AS in_holdout").union(holdout.selectExpr(*members, "true"))
 

@@ -11,17 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabwright.functions.naming import SCALED_PREFIX, indicator_names
-from tabwright.operators.encoding import active_slot, vocabulary_slot
+from tabwright.operators.encoding import active_slot
 from tabwright.operators.rules import Rules
 
 
 def scaled_view(prepared: DataFrame, rules: Rules, leading: Sequence[str], scaled: Sequence[str]) -> DataFrame:
-    """The ``leading`` columns, all slots, and the ``scl_`` columns of ``scaled``, null where no scaler was learned.
-
-    The table still has its filled source columns, so a slot is the one lookup from which its indicators derive.
-    """
-    vocabularies = {name: rules.vocabularies.get(name, []) for name in rules.categorical}
-    slots = [vocabulary_slot(name, vocabulary).alias(f"{name}_slot") for name, vocabulary in vocabularies.items()]
+    """The ``leading`` columns, all slots, and the ``scl_`` columns of ``scaled``, null where no scaler was learned."""
+    indicators = indicator_names(rules.vocabularies)
+    slots = [active_slot(indicators.get(name, [])).alias(f"{name}_slot") for name in rules.categorical]
     present = set(prepared.columns)
     wanted = [SCALED_PREFIX + name for name in scaled]
     return prepared.select(

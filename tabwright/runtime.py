@@ -75,6 +75,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def storage_bytes(spark: SparkSession) -> int:
+    """The memory in which the live executors can cache data."""
+    executors = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    return sum(executor.totalOnHeapStorageMemory() + executor.totalOffHeapStorageMemory() for executor in executors)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which starts from file sizes and runs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

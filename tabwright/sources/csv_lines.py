@@ -6,7 +6,7 @@ each file is its header. Such a table is read from a folder of CSV files or from
 
 import csv
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -131,11 +131,11 @@ def _commonest_header(lines: DataFrame) -> list[str]:
     return (next(csv.reader([header.line_text])) or [""]) if header else []
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: DataFrame, numeric: Collection[str] = ()) -> DataFrame:
     """The narrowest type of each column that holds all of its cells, and how many cells are empty or not numbers.
 
     Columns are named by the most frequent header. Every well-quoted data line of that width counts, so one stray
-    cell anywhere decides the type.
+    cell anywhere decides the type. Only in the columns named as ``numeric`` does text not count, unless it prevails.
     """
     names = _commonest_header(lines)
     cell, whole = F.col("cell"), F.col("whole")
@@ -160,13 +160,16 @@ def infer_types(lines: DataFrame) -> DataFrame:
         cells_by_type[place][None if type_no is None else INFERRED_TYPES[type_no]] = count
     rows = []
     for column_no, (name, cells) in enumerate(zip(names, cells_by_type), 1):
-        widest = next((kind for kind in reversed(INFERRED_TYPES) if kind in cells), "string")
+        kinds = INFERRED_TYPES[:-1]
+        if name not in numeric or cells.get("string", 0) > sum(cells.get(kind, 0) for kind in kinds):
+            kinds = INFERRED_TYPES
+        widest = next((kind for kind in reversed(kinds) if kind in cells), kinds[-1])
         rows.append((column_no, name, widest, cells.get(None, 0), cells.get("string", 0)))
     schema = "column_no int, column_name string, inferred_type string, empty_cells long, text_cells long"
     return small_table(lines.sparkSession, rows, schema)
 
 
-def infer_fields(lines: DataFrame) -> StructType:
+def infer_fields(lines: DataFrame, numeric: Collection[str] = ()) -> StructType:
     """``infer_types`` as a schema for ``parse_lines``."""
-    columns = sorted(infer_types(lines).collect())
+    columns = sorted(infer_types(lines, numeric).collect())
     return StructType([StructField(row.column_name, DataType.fromDDL(row.inferred_type)) for row in columns])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tabwright.operators.recipes import Recipe
 from tabwright.operators.rules import Rules
@@ -109,3 +110,10 @@ class RuleFolder:
     def load_recipe(self) -> Recipe:
         flags = self._load("flags", _is_text_list, ["flags", "yes_no_flags"])
         return Recipe(self.load(), flags["flags"], flags["yes_no_flags"])
+
+    def save_record_schema(self, schema: StructType) -> None:
+        """The raw fields that the rules were learned from."""
+        files.write_schema(self.spark, f"{self.path}/record_schema.json", schema)
+
+    def load_record_schema(self) -> StructType:
+        return files.read_schema(self.spark, f"{self.path}/record_schema.json")

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 NAN = float("nan")
@@ -62,6 +63,17 @@ def pairwise_auc(pairs: Iterable[tuple[int, float]]) -> float | None:
     return float(np.mean([np.mean((score > negatives) + (score == negatives) / 2) for score in positives]))
 
 
+def counting_reads(df: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same table, adding to ``reads`` each time a row is computed."""
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema)
+
+
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
