@@ -36,10 +36,13 @@ JOBS: dict[str, Callable] = {
     "prepare-split": preparation.prepare_without_leakage,
     "export-records": exports.export_scoring_records,
     "export-sample": exports.export_sample_record,
+    "run-sql": comparison.define_dataset,
+    "align": comparison.align_tables,
     "compare": comparison.compare_datasets,
     "compare-months": comparison.compare_monthly_dataset,
     "look-up": lookups.answer_id,
     "look-up-all": lookups.answer_ids,
+    "deliver-answers": lookups.deliver_answers,
     "train": modeling.train_model_package,
     "train-per-target": modeling.train_per_target,
     "train-from-csv": modeling.train_from_csv,
@@ -85,7 +88,8 @@ LOADED: dict[str, tuple[str, Callable[[SparkSession, str], Any]]] = {
 PARSED: dict[str, dict[str, Any]] = {
     **dict.fromkeys(("exclude", "drop", "ids", "targets"), {"nargs": "+", "metavar": "COLUMN"}),
     **dict.fromkeys(("wanted_rows", "wanted_id", "page_rows", "seed"), {"type": int}),
-    **dict.fromkeys(("archived", "strict"), {"action": "store_true"}),
+    **dict.fromkeys(("archived", "strict", "with_inputs"), {"action": "store_true"}),
+    "table_paths": {"nargs": "+", "metavar": "PATH"},
     "holdout_fraction": {"type": float},
 }
 
@@ -97,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.name != "spark":
+            if parameter.name != "spark" and parameter.kind != parameter.KEYWORD_ONLY:
                 command.add_argument(
                     "--" + parameter.name.replace("_", "-"),
                     required=parameter.default is parameter.empty,

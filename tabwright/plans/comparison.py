@@ -1,17 +1,42 @@
 """Checking a dataset against a control, feature by feature."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.functions.columns import quote
 from tabwright.operators.profiling import compare, compare_months
 from tabwright.operators.schemas import align_schemas
 from tabwright.sources.reports import write_comparison_report
+from tabwright.sources.tables import read_stored_query, write_tables
 
 log = logging.getLogger(__name__)
 
 
+def define_dataset(spark: SparkSession, query_path: str, table_paths: Sequence[str] = ()) -> DataFrame:
+    """The dataset that the query in a SQL file defines over catalog tables.
+
+    Each of the Parquet ``table_paths`` is first made known under its own name, without the extension.
+    """
+    for path in table_paths:
+        spark.read.parquet(path).createOrReplaceTempView(quote(PurePosixPath(path).stem))
+    return spark.sql(read_stored_query(spark, query_path))
+
+
+def align_tables(spark: SparkSession, control_path: str, test_path: str, output_folder: str | None = None) -> DataFrame:
+    """Tell which columns two Parquet tables share, lack or type differently.
+
+    Given an output folder, both are written there as ``control`` and ``test``, cut to the compatible columns.
+    Otherwise no row is read.
+    """
+    aligned = align_schemas(spark.read.parquet(control_path), spark.read.parquet(test_path))
+    if output_folder:
+        write_tables({"control": aligned.control, "test": aligned.test}, output_folder)
+    return aligned.report()
+
+
 def compare_datasets(
     spark: SparkSession, control_sql: str, test_sql: str, report_folder: str, drop: Collection[str] = ()
 ) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import schemas
 from tabwright.operators import targets as outcomes
-from tabwright.queries.tables import IDS, KEY, base_month, next_month, table, targets
+from tabwright.plans.comparison import align_tables
+from tabwright.queries.tables import IDS, KEY, base_month, table, table_path, targets
 from tabwright.runtime import run_concurrently, scratch_folder, small_table
 from tabwright.sources.rule_files import RuleFolder
-from tabwright.sources.tables import write_tables
 
 
 def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,10 +26,8 @@ def select_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_schemas(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns that the two months share, lack or type differently. Both are stored cut to the compatible ones."""
-    aligned = schemas.align_schemas(base_month(spark, folder), next_month(spark, folder))
-    write_tables({"control": aligned.control, "test": aligned.test}, scratch_folder(spark, "aligned"))
-    return aligned.report()
+    """The columns that the two months share, lack or type differently. ``align_tables`` also delivers both cut."""
+    return align_tables(spark, table_path(folder, "customer_features"), table_path(folder, "customer_features_next"))
 
 
 def attach_targets(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Profiles, and how datasets and vocabularies differ between months and between training and serving."""
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import profiling, vocabularies
@@ -17,21 +19,15 @@ from tabwright.queries.tables import (
     next_month,
     register,
     table,
+    table_path,
 )
 from tabwright.runtime import scratch_folder
 from tabwright.sources.intake import sound_rows
 from tabwright.sources.json_records import parse_records
 from tabwright.sources.reports import read_report_profiles
+from tabwright.sources.tables import read_stored_query
 
-MONTHLY_ACTIVITY = """
-    SELECT trunc(date(occurred_at), 'month') AS month,
-           customer_key,
-           count(*) AS activity_count,
-           sum(amount) AS amount_total,
-           sum(duration_s) AS contact_seconds
-    FROM account_activity
-    GROUP BY ALL
-"""
+MONTHLY_ACTIVITY_QUERY = f"file:{Path(__file__).resolve().with_name('monthly_activity.sql')}"
 
 
 def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +65,15 @@ def compare_by_node(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset that ``MONTHLY_ACTIVITY`` defines: three activity features per customer and month."""
-    register(spark, folder, "account_activity")
-    return spark.sql(MONTHLY_ACTIVITY)
+    """The dataset that a stored query defines: three activity features per customer and month."""
+    return comparison.define_dataset(spark, MONTHLY_ACTIVITY_QUERY, [table_path(folder, "account_activity")])
 
 
 def compare_activity_months(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's profile of customer activity beside that of the month before."""
     register(spark, folder, "account_activity")
-    return comparison.compare_monthly_dataset(spark, MONTHLY_ACTIVITY, "month", drop=[KEY])
+    dataset_sql = read_stored_query(spark, MONTHLY_ACTIVITY_QUERY)
+    return comparison.compare_monthly_dataset(spark, dataset_sql, "month", drop=[KEY])
 
 
 def compare_serving_to_training(spark: SparkSession, folder: str) -> DataFrame:

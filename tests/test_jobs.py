@@ -10,11 +10,11 @@ from tabwright.models.packages import load_package
 from tabwright.models.settings import BoostingSettings
 from tabwright.models.training import TrainingOptions
 from tabwright.operators.targets import RepeatedKeyError
-from tabwright.plans import modeling
+from tabwright.plans import datasets, modeling
 from tabwright.plans.datasets import build_modeling_dataset, build_validation_dataset
 from tabwright.runtime import shared_folder
 from tabwright.sources.tables import read_csv
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, counting_reads
 
 ROLES = "field_nm,type\nid,id\nyn,flag_yn\nplan,cat\nauto,flag_default_false\nrating,num_model\nage,num\ngone,num\n"
 HEADER = "id,plan,age,rating,auto,yn,absenc_days\n"
@@ -51,11 +51,36 @@ def test_a_training_table_is_built_from_csv_files(spark, inputs, tmp_path, caplo
         build_modeling_dataset(spark, *inputs, str(output), "id", strict=True)
 
 
-def test_a_field_that_stray_text_turns_into_a_string_is_reported(spark, inputs, tmp_path, caplog):
+def test_stray_text_costs_its_line_and_not_a_field_with_a_numeric_role(spark, inputs, tmp_path):
     (tmp_path / "features/b.csv").write_text(HEADER + "5,Gold Plus,n/a,1,,,3\n")
     table, _ = build_modeling_dataset(spark, *inputs, str(tmp_path / "out"), "id")
-    assert "age" not in table.columns
-    assert "does not suit their role: ['age']" in caplog.text
+    assert dict(table.dtypes)["age"] == "int" and table.where("id = 5").isEmpty()
+    quarantine = spark.read.parquet(str(tmp_path / "out/intake/intake=quarantine"))
+    assert quarantine.where("intake_status = 'bad_number'").count() == 1
+
+
+def test_a_text_field_with_a_numeric_role_is_reported(spark, inputs, tmp_path, caplog):
+    (tmp_path / "roles.csv").write_text("field_nm,type\nplan,num\nage,num\n")
+    table, _ = build_modeling_dataset(spark, *inputs, str(tmp_path / "out"), "id")
+    assert (table.columns, table.count()) == (["id", "age", "left"], 4)
+    assert "does not suit their role: ['plan']" in caplog.text
+
+
+def test_features_and_targets_are_joined_once(spark, inputs, tmp_path, monkeypatch):
+    joined_rows, attach = spark.sparkContext.accumulator(0), datasets.attach_targets
+    monkeypatch.setattr(datasets, "attach_targets", lambda *tables: counting_reads(attach(*tables), joined_rows))
+    table, _ = build_modeling_dataset(spark, *inputs, str(tmp_path / "out"), "id")
+    assert table.count() == joined_rows.value == 4
+
+
+def test_a_callers_sql_and_aligned_tables_go_where_the_caller_says(spark, stored, tmp_path):
+    control, test = stored("jan-1.parquet", "a int, b string", [(1, "x")]), stored("feb", "b int, a long", [(2, 3)])
+    (tmp_path / "query.sql").write_text("SELECT sum(a) AS total FROM (SELECT a FROM `jan-1` UNION SELECT a FROM feb);")
+    tables = f"--table-paths {control} {test}"
+    cli.main(f"run-sql --query-path {tmp_path}/query.sql {tables} --save-to {tmp_path}/sum".split())
+    cli.main(f"align --control-path {control} --test-path {test} --output-folder {tmp_path}".split())
+    written = [spark.read.parquet(f"{tmp_path}/{name}").first() for name in ("sum", "control", "test")]
+    assert written == [(4,), (1,), (3,)]
 
 
 def test_a_validation_table_keeps_its_columns_when_fields_drift(spark, stored, inputs, tmp_path):
@@ -92,16 +117,20 @@ def test_every_job_describes_itself(job, capsys):
     assert stop.value.code == 0 and f"tabwright {job}" in capsys.readouterr().out
 
 
-def test_jobs_chain_on_the_command_line(spark, inputs, tmp_path):
+def test_jobs_chain_on_the_command_line(spark, stored, inputs, tmp_path):
     features, targets, roles = inputs
+    (tmp_path / "features/b.csv").write_text(HEADER + "5,Gold Plus,n/a,1,,,3\n")
+    raw_rows = [(7, "unseen", None, None, "Y"), (8, None, 9, 1, None), (9, "$9.99+", 0, 0, "N")]
+    raw = stored("raw", "id long, plan string, age int, auto int, yn string", raw_rows)
     options = {"settings": {"rounds": 1, "min_leaf_rows": 1}, "grid": {}, "patience": None}
     (tmp_path / "options.json").write_text(json.dumps(options))
     commands = [
         f"build-dataset --features-path {features} --targets-path {targets} --roles-path {roles}"
         f" --output-folder {tmp_path} --key id --exclude rating",
         f"train --training-path {tmp_path}/training --package-path {tmp_path}/package --model-name leavers"
-        f" --ids id --targets left --label left --options {tmp_path}/options.json",
-        f"score --package-path {tmp_path}/package --input-path {tmp_path}/training --output-path {tmp_path}/scores",
+        f" --ids id --targets left --label left --options {tmp_path}/options.json --rule-folder {tmp_path}/rules",
+        f"score --package-path {tmp_path}/package --input-path {raw} --output-path {tmp_path}/scores",
+        f"score --package-path {tmp_path}/package --input-path {raw} --output-path {tmp_path}/inputs --with-inputs",
         f"fit-rules --input-path {tmp_path}/scores --rule-folder {tmp_path}/more --exclude id"
         f" --save-to {tmp_path}/wide",
     ]
@@ -109,6 +138,9 @@ def test_jobs_chain_on_the_command_line(spark, inputs, tmp_path):
         cli.main(command.split())
     wide = spark.read.parquet(str(tmp_path / "wide"))
     assert (wide.count(), wide.columns) == (3, ["id", "score", "y_pred", "scl_score", "scl_y_pred"])
+    received = spark.read.parquet(str(tmp_path / "inputs"))
+    assert_same_rows(received.drop("score", "y_pred"), [(7, 2, 0, 0, 0, 1), (8, 9, 1, 1, 0, 0), (9, 0, 0, 0, 1, 0)])
+    assert_same_rows(received.select("id", "score"), wide.select("id", "score"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
