@@ -15,10 +15,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import quote
 from tabwright.functions.draws import DEFAULT_SEED, draw
 from tabwright.llm.measures import measure
 from tabwright.llm.workspace import workspace
-from tabwright.runtime import cached
 from tabwright.sources import files
 
 # Each statistic is one count divided by another; it is 0 where the divisor is.
@@ -39,6 +39,7 @@ STATISTICS = {
     "capital_share": ("n_capitals", "n_letters"),
     "digit_share": ("n_digits", "word_chars"),
 }
+SPLIT_CANDIDATES = 128
 BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -47,19 +48,14 @@ class Condition(NamedTuple):
     comparison: str
     bound: float
 
-    def holds(self) -> Column:
-        value = F.col(self.statistic)
-        return value > self.bound if self.comparison == ">" else value <= self.bound
-
 
 Rule = tuple[Condition, ...]
 
 
-def _fires(rule: Rule) -> Column:
-    holds = F.lit(True)
-    for condition in rule:
-        holds &= condition.holds()
-    return holds.cast("double")
+def _fires(rule: Rule) -> str:
+    """SQL that is 1 where a rule holds and 0 elsewhere. Hundreds of rules are built much faster as text."""
+    conditions = (f"{quote(name)} {'>' if side == '>' else '<='} {float(bound)}D" for name, side, bound in rule)
+    return f"double({' AND '.join(conditions)})"
 
 
 @dataclass(frozen=True)
@@ -84,8 +80,8 @@ class RuleEnsemble:
 
     def score(self) -> Column:
         """The probability of good quality, as an expression over the columns of ``statistics``."""
-        terms = (_fires(rule) * weight for rule, weight in zip(self.rules, self.weights))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        terms = "".join(f" + {float(weight)}D * {_fires(rule)}" for rule, weight in zip(self.rules, self.weights))
+        return F.expr(f"1 / (1 + exp(-({float(self.intercept)}D{terms})))")
 
     def describe(self) -> list[str]:
         """One line for each rule, the weightiest first."""
@@ -150,19 +146,25 @@ def fit_rule_ensemble(
         if not good or not bad:
             return prior
 
-        def with_features(columns: list[Column]) -> DataFrame:
-            return examples.select("label", array_to_vector(F.array(*columns)).alias("features"))
-
-        forest = RandomForestClassifier(numTrees=settings.trees, maxDepth=settings.depth, maxBins=128, seed=settings.seed)
-        rules = sorted(set(tree_paths(forest.fit(with_features(list(map(F.col, STATISTICS)))).toDebugString)))
+        forest = RandomForestClassifier(
+            numTrees=settings.trees, maxDepth=settings.depth, maxBins=SPLIT_CANDIDATES, seed=settings.seed
+        ).fit(examples.select("label", array_to_vector(F.array(*STATISTICS)).alias("features")))
+        rules = sorted(set(tree_paths(forest.toDebugString)))
         if not rules:
             return prior
+
+        # Examples that meet the same rules become one weighted row. They are stored, or each of the solver's many
+        # small jobs would carry all rules in its plan.
+        fired = examples.groupBy("label", F.expr(f"array({', '.join(map(_fires, rules))}) AS features")).count()
+        fired = store(fired).coalesce(1).withColumn("features", array_to_vector("features"))
         # Unscaled indicators make the penalty hardest on rules that few examples meet.
-        lasso = LogisticRegression(
-            regParam=settings.penalty, elasticNetParam=1.0, standardization=False, maxIter=settings.iterations
-        )
-        with cached(with_features(list(map(_fires, rules)))) as fired:
-            model = lasso.fit(fired)
+        model = LogisticRegression(
+            weightCol="count",
+            regParam=settings.penalty,
+            elasticNetParam=1.0,
+            standardization=False,
+            maxIter=settings.iterations,
+        ).fit(fired)
     weights = {rule: weight for rule, weight in zip(rules, model.coefficients.toArray().tolist()) if weight}
     return RuleEnsemble(model.intercept, tuple(weights), tuple(weights.values()))
 
