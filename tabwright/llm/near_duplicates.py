@@ -26,7 +26,6 @@ from tabwright.llm.minhash import MinHash
 from tabwright.llm.tasks import Columns, by_text_size, map_batches, matrix
 from tabwright.llm.words import SLICE_BYTES
 from tabwright.llm.workspace import Store, broadcast_if_few, lasting, workspace
-from tabwright.operators.ordering import first_per_group
 from tabwright.operators.skew import lookup_join
 
 BRIDGES_PER_BLOCK = 16
@@ -46,9 +45,11 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
         for batch in by_text_size(batches, SLICE_BYTES):
             sets = list(minhash.shingle_sets(batch["text"]))
             sizes, fingerprints = list(map(len, sets)), list(map(xxhash.xxh3_128_hexdigest, sets))
-            yield batch["doc_id"], sizes, fingerprints, list(minhash.band_keys(minhash.minimize(sets)))
+            buckets = list(minhash.band_keys(minhash.minimize(sets)))
+            yield batch["doc_id"], batch["text_hash"], sizes, fingerprints, buckets
 
-    return map_batches(docs, sketch, "doc_id long, n_shingles long, fingerprint string, buckets array<long>")
+    schema = "doc_id long, text_hash long, n_shingles long, fingerprint string, buckets array<long>"
+    return map_batches(docs.withColumn("text_hash", F.xxhash64("text")), sketch, schema)
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -159,13 +160,8 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, sizes: Tile
     return connected_components(late.union(early.where("node != component")), store)
 
 
-def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), sizes: TileSizes = TileSizes()) -> DataFrame:
-    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
-
-    Whole texts of any length are compared, with A-Z lower-cased. A null or blank text has no shingles and no links.
-    A row with a null id has no links and no component, and is kept. Rows that share an id are one document with the
-    links of all its texts, and each gets a row. Other columns are ignored, and an empty table gives no rows.
-    """
+def _verdicts(docs: DataFrame, minhash: MinHash, sizes: TileSizes) -> DataFrame:
+    """The result of ``find_near_duplicates`` with a ``text_hash``, which tells apart rows that share an id."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with workspace(docs.sparkSession, "near-duplicates") as store:
@@ -175,22 +171,34 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), sizes: T
         classes = nodes.join(_components(docs, nodes, minhash, sizes, store), "node", "left")
         classes = store(classes.select("fingerprint", F.coalesce("component", "node").alias("component")))
         component_id = F.when(linkable, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")
-        found = lookup_join(sketches.select("doc_id", "n_shingles", "fingerprint"), classes, "fingerprint", "left")
-        found = lasting(found.select("doc_id", "n_shingles", component_id), "near-duplicates")
+        found = lookup_join(sketches.drop("buckets"), classes, "fingerprint", "left")
+        found = lasting(found.select("doc_id", "text_hash", "n_shingles", component_id), "near-duplicates")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """One row of each group of ``find_near_duplicates``, with all its columns unchanged, whatever these are called.
+def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), sizes: TileSizes = TileSizes()) -> DataFrame:
+    """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach) and ``kept``.
+
+    Whole texts of any length are compared, with A-Z lower-cased. A null or blank text has no shingles and no links.
+    A row with a null id has no links and no component, and is kept. Repeated rows each get a row. Equal sets go by
+    their smallest id, so two different texts are joined if the same id is the smallest of both. Other columns are
+    ignored, and an empty table gives no rows.
+    """
+    return _verdicts(docs, minhash, sizes).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), sizes: TileSizes = TileSizes()) -> DataFrame:
+    """The rows that ``find_near_duplicates`` keeps, with all their columns unchanged, whatever these are called.
 
-    Of several rows with a kept id, the one with the greatest text stays. Rows with a null id all stay.
+    Of several rows with the same id and text, one stays. Rows with a null id all stay.
     """
-    verdicts = find_near_duplicates(docs, minhash).where(F.col("doc_id").isNotNull())
-    verdicts = verdicts.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+    identity = ["doc_id", "text_hash"]
+    verdicts = _verdicts(docs, minhash, sizes).where(F.col("doc_id").isNotNull())
+    verdicts = verdicts.groupBy(*identity, "kept").count().where(~F.col("kept") | (F.col("count") > 1))
     exceptions = lasting(verdicts.drop("count"), "duplicate-ids")
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    staying = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti").select("row.*")
-    if exceptions.where("kept").isEmpty():
-        return staying
-    repeated = rows.join(broadcast_if_few(exceptions.where("kept")), "doc_id", "left_semi")
-    return staying.union(first_per_group(repeated, ["doc_id"], [F.col("row.text").desc()], 1, "place").select("row.*"))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    staying = rows.join(broadcast_if_few(exceptions), identity, "left_anti")
+    if not exceptions.where("kept").isEmpty():
+        repeated = rows.join(broadcast_if_few(exceptions.where("kept")), identity, "left_semi")
+        staying = staying.union(repeated.dropDuplicates(identity))
+    return staying.select("row.*")

@@ -12,7 +12,7 @@ from tabwright.sources import files
 
 Store = Callable[[DataFrame], DataFrame]
 
-MOST_BROADCAST_IDS = 2_000_000
+MOST_BROADCAST_IDS = 1_000_000
 # Once a table is written, nothing reads the shuffles that led to it.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}

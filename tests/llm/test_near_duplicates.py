@@ -68,7 +68,7 @@ def test_the_threshold_is_inclusive_and_null_ids_stay_apart(table):
 def test_one_whole_row_of_each_group_stays(table):
     text, other = prose(1, 200), prose(2, 200)
     staying = [(1, text), (5, other), (None, text), (7, None), (8, "")]
-    going = [(1, text), (2, text), (2, text), (3, edited(text, 1, 0))]
+    going = [(1, text), (2, text), (2, text), (5, text), (3, edited(text, 1, 0))]
     docs = with_clashing_columns(table(DOCS, going + staying))
     assert_same_rows(drop_near_duplicates(docs), with_clashing_columns(table(DOCS, staying)))
 
