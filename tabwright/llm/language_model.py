@@ -116,6 +116,20 @@ def _unpack_matches(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([steps.cumsum() for steps, _ in lists]), np.concatenate([counts for _, counts in lists])
 
 
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, several times faster: positions ride in the low bits through a sort of plain numbers."""
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    nearly = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    return nearly[np.argsort(hashes[nearly], kind="stable")]
+
+
+def _run_lengths(*columns: np.ndarray) -> np.ndarray:
+    """The lengths of the stretches in which no column changes."""
+    begins = np.ones(len(columns[0]), bool)
+    begins[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.diff(np.flatnonzero(begins), append=len(begins))
+
+
 def _score_block(
     block: _Block, packed: list[bytes], total_words: int, settings: BackoffSettings, leave_own_out: bool
 ) -> Columns:
@@ -126,22 +140,24 @@ def _score_block(
     context = np.maximum(total_words - block.lengths * leave_own_out, 1)[document]
     ratio, longest = 1 / context, np.zeros(len(document), np.int8)
     for before, hashes in enumerate(block.grams):
-        _, rank, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-        counts *= leave_own_out
-        of_this_order = slots % settings.order == before
+        order = _stable_order(hashes)
+        hashes, last_words = hashes[order], np.flatnonzero(block.positions >= before)[order]
+        in_block, of_this_order = _run_lengths(hashes), slots % settings.order == before
+        counts = in_block * leave_own_out
         counts[slots[of_this_order] // settings.order] = matched[of_this_order]
-        ends_here = block.positions >= before
-        count = np.zeros(len(document), np.int64)
-        count[ends_here] = counts[rank]
+        counts = np.repeat(counts, in_block)
         if leave_own_out:
-            _, rank, own = np.unique(rank * documents + document[ends_here], return_inverse=True, return_counts=True)
-            count[ends_here] -= own[rank]
+            own = _run_lengths(hashes, document[last_words])
+            counts -= np.repeat(own, own)
+        count = np.zeros(len(document), np.int64)
+        count[last_words] = counts
         known = (count > 0) & (context > 0)
         np.divide(count, context, out=ratio, where=known)
         longest[known] = before + 1
         context = np.roll(count, 1)
     backoffs = np.minimum(block.positions + 1, settings.order) - longest
-    unknown, backoffs, logs = (np.bincount(document, each, documents) for each in (longest == 0, backoffs, np.log(ratio)))
+    of_words = longest == 0, backoffs, np.log(ratio)
+    unknown, backoffs, logs = (np.bincount(document, amounts, documents) for amounts in of_words)
     return block.lengths, unknown.astype(np.int64), backoffs.astype(np.int64), logs + backoffs * log(settings.backoff)
 
 
@@ -162,7 +178,7 @@ def _score(
             grams = _exploded(blocks, settings.order, wave, settings.waves)
             grams = grams.repartition(max(tasks, shuffle_width(spark)), "gram")
             counts = count_table(grams, wave).withColumnRenamed("count", "total")
-            # Using all columns on both sides lets the count and the join share one shuffle.
+            # A total is never below the block's own count. Using both lets the count and the join share one shuffle.
             matches = grams.join(counts.hint("shuffle_hash"), "gram").select(
                 "place", (F.greatest("total", "count") if counted_words is None else F.col("total")).alias("count")
             )
