@@ -27,8 +27,8 @@ def text_array(texts: Iterable[str]) -> str:
 
 def number_array(numbers: Iterable[float]) -> str:
     """A SQL literal for an array of doubles. Going through text keeps every digit, and also infinities."""
-    literals = ", ".join(f"'{float(number)}'" for number in numbers)
-    return f"cast(array({literals}) AS array<double>)"
+    listed = ",".join(str(float(number)) for number in numbers)
+    return f"cast(array_remove(split('{listed}', ','), '') AS array<double>)"
 
 
 def select_columns(df: DataFrame, names: list[str]) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import with_computed
+
 
 def with_cut_count(df: DataFrame, name: str, cuts: Column, value: Column, most_cuts: int) -> DataFrame:
     """Add ``name``: how many entries of the ascending array ``cuts`` are at most ``value``; 0 for a null value.
@@ -14,4 +16,5 @@ def with_cut_count(df: DataFrame, name: str, cuts: Column, value: Column, most_c
     for power in reversed(range(most_cuts.bit_length())):
         further = f"__found + {2**power}"
         df = df.withColumn("__found", F.expr(f"if(get(__cuts, {further} - 1) <= __value, {further}, __found)"))
-    return df.drop("__cuts", "__value").withColumnRenamed("__found", name)
+    # To trace a join key or push a filter, the optimizer would nest the steps, tripling the expression with each.
+    return with_computed(df.drop("__cuts", "__value"), name, F.col("__found")).drop("__found")

@@ -58,13 +58,17 @@ def with_running_totals(
     by: Sequence[str] = (),
     descending: bool = False,
     cuts: Sequence[float] | None = None,
+    range_number: Column | None = None,
 ) -> DataFrame:
     """Add ``<name>``, the sum of each whole-number amount up to the row, and ``total_<name>``, its sum in the group.
 
     ``order`` is a numeric column that is unique within each group. Pass ``cuts`` if a cheaper table than ``df``
-    has about the same values.
+    has about the same values, or a ``range_number`` that never falls as ``order`` grows if their spread is known.
     """
-    ranged = with_range_number(df, "__range", order, range_cuts(df, order) if cuts is None else cuts)
+    if range_number is None:
+        ranged = with_range_number(df, "__range", order, range_cuts(df, order) if cuts is None else cuts)
+    else:
+        ranged = df.withColumn("__range", range_number.cast("int"))
     number = -F.col("__range") if descending else F.col("__range")
     # As a struct, the range joins null groups to each other, and the join reuses the window's shuffle.
     ranged = ranged.withColumn("__range", F.struct(*by, number.alias("__number")) if by else number)

@@ -79,3 +79,15 @@ def test_ranges_divide_crowded_values_evenly(spark):
 def test_the_latest_row_is_taken_whole(table):
     df = table("value string, key int, version int", [("old", 1, 1), (None, 1, 2), ("only", None, 1)])
     assert_same_rows(latest_per_key(df, ["key"], ["version"]), [(None, 1, 2), ("only", None, 1)])
+
+
+def test_the_ranges_of_a_large_cluster_do_not_swamp_the_optimizer(spark):
+    df = spark.range(100).selectExpr("id % 2 AS key", "id * 80 AS place")
+    totals = with_running_totals(df, {"rank": F.lit(1)}, "place", ["key"], cuts=range(8000))
+    assert_same_rows(totals.select("place", "rank"), [(80 * at, at // 2 + 1) for at in range(100)])
+
+
+def test_known_ranges_need_no_cuts(spark):
+    df, amounts = spark.range(100).selectExpr("id % 3 AS key", "id"), {"sum": F.col("id")}
+    by_tens = with_running_totals(df, amounts, "id", ["key"], range_number=F.expr("id div 10"))
+    assert_same_rows(by_tens, with_running_totals(df, amounts, "id", ["key"], cuts=[]))
