@@ -74,9 +74,10 @@ def _identity() -> list[Column]:
     return [key.alias("source_key"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def _even_cuts(df: DataFrame, low: int, high: int) -> list[float]:
-    ranges = 4 * shuffle_width(df.sparkSession)
-    return [low + (high - low) * step / ranges for step in range(1, ranges)]
+def _running_total(df: DataFrame, amount: str, order: str, low: int, high: int) -> DataFrame:
+    """Add ``so_far``, each source's sum along an even ``order``. Ranges of it spread a large source over tasks."""
+    ranges = F.width_bucket(order, F.lit(float(low)), F.lit(float(high)), 4 * shuffle_width(df.sparkSession))
+    return with_running_totals(df, {"so_far": F.col(amount)}, order, ["source_key"], range_number=ranges)
 
 
 def _plan_sources(sized: DataFrame, weight: Column, settings: MixSettings) -> DataFrame:
@@ -109,11 +110,10 @@ def _plan_sources(sized: DataFrame, weight: Column, settings: MixSettings) -> Da
 
 
 def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
-    """Add each document's ``first_token`` in its source. Ranges of the order spread a large source over tasks."""
+    """Add each document's ``first_token`` in its source."""
     ordered = sized.drop("source").withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
-    cuts = _even_cuts(sized, -(2**63), 2**63)
-    laid = with_running_totals(ordered, {"end": F.col("size")}, "order", ["source_key"], cuts=cuts)
-    return laid.withColumn("first_token", F.col("end") - F.col("size")).select(*DOCUMENT, "size")
+    laid = _running_total(ordered, "size", "order", -(2**63), 2**63)
+    return laid.withColumn("first_token", F.col("so_far") - F.col("size")).select(*DOCUMENT, "size")
 
 
 def _draw_shards(sources: DataFrame, slots: int, settings: MixSettings) -> DataFrame:
@@ -138,8 +138,7 @@ def _draw_shards(sources: DataFrame, slots: int, settings: MixSettings) -> DataF
 
 def _fill_slots(shards: DataFrame, sources: DataFrame, slots: int, settings: MixSettings) -> DataFrame:
     """The ``block`` for each slot, and the ``length`` taken from it."""
-    cuts = _even_cuts(shards, 0, slots // settings.shard_blocks + 1)
-    counted = with_running_totals(shards, {"so_far": F.col("count")}, "shard", ["source_key"], cuts=cuts)
+    counted = _running_total(shards, "count", "shard", 0, slots // settings.shard_blocks + 1)
     block, whole_blocks = settings.block_tokens, F.expr(f"source_size div {settings.block_tokens}")
     shuffled = permuted(F.col("step"), whole_blocks, F.col("epoch_key"))
     return (
