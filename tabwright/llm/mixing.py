@@ -226,4 +226,5 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
         sources = lasting(_plan_sources(sized, weight, settings), "mix-sources")
         slots = sources.agg(F.sum("quota")).first()[0] or 0
         filled = _fill_slots(store(_draw_shards(sources, slots, settings)), sources, slots, settings)
-        return Mix(sources, lasting(_lay_out(sized, settings.seed), "mix-layout"), lasting(filled, "mix-slots"), settings)
+        layout = lasting(_lay_out(sized, settings.seed), "mix-layout")
+        return Mix(sources, layout, lasting(filled, "mix-slots"), settings)

@@ -181,8 +181,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), sizes: T
 
     Whole texts of any length are compared, with A-Z lower-cased. A null or blank text has no shingles and no links.
     A row with a null id has no links and no component, and is kept. Repeated rows each get a row. Equal sets go by
-    their smallest id, so two different texts are joined if the same id is the smallest of both. Other columns are
-    ignored, and an empty table gives no rows.
+    their smallest id, so two different texts are joined if the same id is the smallest of both. A pair exactly on the
+    threshold is linked. Other columns are ignored, and an empty table gives no rows.
     """
     return _verdicts(docs, minhash, sizes).drop("text_hash")
 

@@ -68,7 +68,8 @@ def build_ledger(docs: DataFrame, carried: Sequence[str | Column] = ("doc_id",))
     """For each row, the ``carried`` columns, the counts of ``measures.measure`` and ``failure_bits``. No shuffle.
 
     Texts of any length are measured whole. A null or blank text has no words and fails ``too_few_words`` alone.
-    Repeated rows and null ids get a row each, other columns are ignored, and an empty table gives an empty ledger.
+    A share exactly on its bound passes. Repeated rows and null ids get a row each, other columns are ignored, and an
+    empty table gives an empty ledger.
     """
     bits = [F.when(F.expr(fails), BITS[name]).otherwise(0).cast("long") for name, fails in RULES.items()]
     return measure(docs, *carried).withColumn("failure_bits", reduce(lambda a, b: a.bitwiseOR(b), bits))

@@ -45,6 +45,12 @@ def test_texts_without_words_fail_one_rule(table):
     assert values(build_ledger(table(DOCS, enumerate(ODD_TEXTS[:3]))), "failure_bits") == [BITS["too_few_words"]] * 3
 
 
+def test_a_text_exactly_on_the_bounds_passes(table):
+    texts = [" ".join(f"word{at}." for at in range(words)) + " a b c d e" * 2 for words in (40, 39)] + [prose(1, 10)]
+    judged = apply_policy(build_ledger(table(DOCS, enumerate(texts))), BASE)
+    assert_same_rows(judged.select("n_words", "kept"), [(50, True), (49, False), (10, True)])
+
+
 def test_each_kind_of_junk_sets_its_bit(ledger):
     bits = dict(ledger.select("doc_id", "failure_bits").collect())
     assert all(bits[doc_id] & BITS[rule] for doc_id, rule in enumerate(JUNK))
