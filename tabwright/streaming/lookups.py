@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.lookups import answer_requests
-from tabwright.plans.lookups import run_stored_query
+from tabwright.plans.comparison import define_dataset
 from tabwright.runtime import cached, materialize
 from tabwright.sources.json_records import write_json_lines
 from tabwright.streaming.runner import StreamFolder, batch_path, first_arrivals, start
@@ -26,7 +26,7 @@ def start_answering(
     The stored query must give at most one row per key. It runs once, when the job starts, so that a micro-batch only
     joins to its result. See ``answer_requests`` for the statuses and ``defaults``.
     """
-    answers = materialize(run_stored_query(requests.sparkSession, query_path), "answers")
+    answers = materialize(define_dataset(requests.sparkSession, query_path), "answers")
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
