@@ -25,6 +25,7 @@ from tabwright.llm.workspace import lasting, workspace
 from tabwright.runtime import shuffle_width
 
 NGRAMS_PER_TASK = 1_500_000
+MOST_PARTITIONS = 500_000
 # An n-gram's place is its block's number, followed by this many bits for its slot in the block.
 SLOT_BITS = 30
 BLOCKS_PER_TASK_BITS = 12
@@ -161,44 +162,43 @@ def _score_block(
     return block.lengths, unknown.astype(np.int64), backoffs.astype(np.int64), logs + backoffs * log(settings.backoff)
 
 
+def _add_up(blocks: DataFrame, packed: DataFrame, score_block: Callable, order: int) -> DataFrame:
+    """Bring each block's matches back to its texts, and sum the scores of each document's words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for ids, texts, lists in zip(batch["ids"], batch["texts"], batch["lists"]):
+                yield ids.values, *score_block(_Block(texts.values, order), lists.as_py() or [])
+
+    by_block = packed.groupBy("block").agg(F.collect_list("packed").alias("lists"))
+    scores = map_batches(blocks.join(by_block.hint("merge"), "block", "left"), run, SCORES)
+    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+
+
 def _score(
     docs: DataFrame,
-    count_table: Callable[[DataFrame, int], DataFrame],
+    join_counts: Callable[[DataFrame, int], DataFrame],
     counted_words: int | None,
     settings: BackoffSettings,
 ) -> DataFrame:
-    """Join each wave's n-grams to ``count_table(n-grams, wave)``. No ``counted_words`` means ``docs`` were counted."""
-    spark = docs.sparkSession
+    """``join_counts`` gives ``place`` and ``count`` for the n-grams of a wave.
+
+    Without a number of ``counted_words``, the counts are those of ``docs``, and each document's own are left out.
+    """
+    spark, leave_own_out = docs.sparkSession, counted_words is None
     with workspace(spark, "ngrams") as store:
         blocks = store(_blocks(docs, settings))
         words = blocks.agg(F.sum("n_words")).first()[0] or 0
-        tasks = ceil(max(words, counted_words or 0) * settings.order / settings.waves / NGRAMS_PER_TASK)
+        total_words = words if leave_own_out else counted_words
+        tasks = ceil(max(words, total_words) * settings.order / settings.waves / NGRAMS_PER_TASK)
+        partitions = max(min(tasks, MOST_PARTITIONS), shuffle_width(spark))
         found = []
         for wave in range(settings.waves):
-            grams = _exploded(blocks, settings.order, wave, settings.waves)
-            grams = grams.repartition(max(tasks, shuffle_width(spark)), "gram")
-            counts = count_table(grams, wave).withColumnRenamed("count", "total")
-            # A total is never below the block's own count. Using both lets the count and the join share one shuffle.
-            matches = grams.join(counts.hint("shuffle_hash"), "gram").select(
-                "place", (F.greatest("total", "count") if counted_words is None else F.col("total")).alias("count")
-            )
+            grams = _exploded(blocks, settings.order, wave, settings.waves).repartition(partitions, "gram")
+            matches = join_counts(grams, wave)
             found.append(store(map_batches(matches, _pack_matches, "block long, packed binary")))
-
-        score_block = partial(
-            _score_block,
-            total_words=words if counted_words is None else counted_words,
-            settings=settings,
-            leave_own_out=counted_words is None,
-        )
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in batches:
-                for ids, texts, packed in zip(batch["ids"], batch["texts"], batch["packed"]):
-                    yield ids.values, *score_block(_Block(texts.values, settings.order), packed.as_py() or [])
-
-        by_block = reduce(DataFrame.union, found).groupBy("block").agg(F.collect_list("packed").alias("packed"))
-        scores = lasting(map_batches(blocks.join(by_block.hint("merge"), "block", "left"), add_up, SCORES), "scores")
-    return scores.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+        score_block = partial(_score_block, total_words=total_words, settings=settings, leave_own_out=leave_own_out)
+        return lasting(_add_up(blocks, reduce(DataFrame.union, found), score_block, settings.order), "scores")
 
 
 def count_ngrams(corpus: DataFrame, settings: BackoffSettings = BackoffSettings()) -> DataFrame:
@@ -218,10 +218,11 @@ def score_documents(docs: DataFrame, counts: DataFrame, settings: BackoffSetting
     """
     counted_words = counts.where(F.col("n") == 1).agg(F.sum("count")).first()[0] or 0
 
-    def of_wave(_: DataFrame, wave: int) -> DataFrame:
-        return counts.where(F.pmod("gram", F.lit(settings.waves)) == wave).select("gram", "count")
+    def join_counts(grams: DataFrame, wave: int) -> DataFrame:
+        of_wave = counts.where(F.pmod("gram", F.lit(settings.waves)) == wave)
+        return grams.drop("count").join(of_wave.hint("shuffle_hash"), "gram").select("place", "count")
 
-    return _score(docs, of_wave, counted_words, settings)
+    return _score(docs, join_counts, counted_words, settings)
 
 
 def score_against_the_rest(docs: DataFrame, settings: BackoffSettings = BackoffSettings()) -> DataFrame:
@@ -230,9 +231,11 @@ def score_against_the_rest(docs: DataFrame, settings: BackoffSettings = BackoffS
     Without taking its own counts away, every text would know all its n-grams. A repeated row is another row.
     """
 
-    def shared_counts(grams: DataFrame, _: int) -> DataFrame:
-        totals = grams.groupBy("gram").agg(F.sum("count").alias("count"), F.count("place").alias("blocks"))
+    def count_and_join(grams: DataFrame, _: int) -> DataFrame:
+        counts = grams.groupBy("gram").agg(F.sum("count").alias("total"), F.count("place").alias("blocks"))
         # A block already knows the count of an n-gram that no other block has.
-        return totals.where(F.col("blocks") > 1).drop("blocks")
+        matches = grams.join(counts.where(F.col("blocks") > 1).hint("shuffle_hash"), "gram")
+        # A total is never below the block's own count. Using both lets the count and the join share one shuffle.
+        return matches.select("place", F.greatest("total", "count").alias("count"))
 
-    return _score(docs, shared_counts, None, settings)
+    return _score(docs, count_and_join, None, settings)
