@@ -53,14 +53,15 @@ def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """``node``, ``signature`` and ``shingles`` of the documents that ``nodes`` lists."""
+    """``node``, ``signature`` and ``shingles`` of the texts that ``nodes`` lists by ``node`` and ``text_hash``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in by_text_size(batches, SLICE_BYTES):
             sets = list(minhash.shingle_sets(batch["text"]))
             yield batch["node"], minhash.signatures(minhash.minimize(sets)), [shingles.tobytes() for shingles in sets]
 
-    wanted = docs.toDF("node", "text").join(broadcast_if_few(nodes.select("node")), "node", "left_semi")
+    texts = docs.toDF("node", "text").withColumn("text_hash", F.xxhash64("text"))
+    wanted = texts.join(broadcast_if_few(nodes), ["node", "text_hash"], "left_semi").drop("text_hash")
     return map_batches(wanted.distinct(), shingle, "node long, signature binary, shingles binary")
 
 
@@ -151,7 +152,7 @@ def _components(docs: DataFrame, nodes: DataFrame, minhash: MinHash, sizes: Tile
     shared = shared.where("size > 1").selectExpr("bucket", "size", "pivot", "size * heaviest AS bucket_load")
     members = store(lookup_join(entries, store(shared), "bucket").withColumn("load", load))
     blocks = store(tiles.home_blocks(members, store))
-    sets = store(_full_sets(docs, blocks, minhash))
+    sets = store(_full_sets(docs, store(nodes.join(blocks, "node").select("node", "text_hash")), minhash))
 
     early = connected_components(store(_confirmed_links(_first_visits(members, blocks, sizes), sets, minhash)), store)
     known = sets.drop("shingles").join(blocks, "node").join(early, "node", "left")
@@ -167,7 +168,8 @@ def _verdicts(docs: DataFrame, minhash: MinHash, sizes: TileSizes) -> DataFrame:
     with workspace(docs.sparkSession, "near-duplicates") as store:
         sketches = store(_sketches(docs, minhash))
         alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
-        nodes = store(sketches.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("node"), *alike))
+        standing_for_all = F.min("doc_id").alias("node"), F.min_by("text_hash", "doc_id").alias("text_hash")
+        nodes = store(sketches.where(linkable).groupBy("fingerprint").agg(*standing_for_all, *alike))
         classes = nodes.join(_components(docs, nodes, minhash, sizes, store), "node", "left")
         classes = store(classes.select("fingerprint", F.coalesce("component", "node").alias("component")))
         component_id = F.when(linkable, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")

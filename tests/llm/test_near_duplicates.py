@@ -106,3 +106,11 @@ def test_contraction_finds_the_components_of_chains_and_stars(spark, table):
     with workspace(spark, "test") as store:
         found = connected_components(store(table("node long, other long", links)), store, links_per_task=30)
         assert_same_rows(found, smallest_reachable(names, links).items())
+
+
+def test_other_rows_of_a_repeated_id_lend_it_no_links(table):
+    first, second = prose(1, 300), prose(2, 300)
+    halfway = " ".join(first.split()[:240] + second.split()[:60])
+    rows = [(1, first), (1, None), (2, halfway), (2, " "), (2, first), (3, first + " more")]
+    found = find_near_duplicates(table("doc_id long, text string", rows)).where("n_shingles > 0")
+    assert sorted(found.select("doc_id", "component_id").collect()) == [(1, 1), (2, 1), (2, 2), (3, 1)]
