@@ -2,13 +2,16 @@
 
 Turns are collected and sorted, adjacent turns of one role are merged into a message, and the messages are written in
 a template. No text can pose as a marker, and every turn can be read back exactly.
+
+A long conversation is collected in segments, each by its own task. Segments learn the roles next to their borders from
+a summary without texts, so that a message can run through any number of them.
 """
 
 import re
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT_TURNS = 256
@@ -66,17 +69,38 @@ def _merge_adjacent(turns: Column) -> Column:
     return F.aggregate(turns, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _fragments(messages: Column, template: ChatTemplate) -> Column:
+def _seams(rows: DataFrame) -> DataFrame:
+    """For each segment of a conversation that has several, its ``seams``.
+
+    They give ``n_segments``, whether its first message ``continues`` an earlier one, and whether its last ``goes_on``.
+    """
+    speaker, conversation = F.struct("turn.number", "turn.role"), Window.partitionBy("conv_id")
+    seams = F.struct(
+        F.count("*").over(conversation).alias("n_segments"),
+        F.lag("last").over(conversation.orderBy("segment")).eqNullSafe(F.col("first")).alias("continues"),
+        F.lead("first").over(conversation.orderBy("segment")).eqNullSafe(F.col("last")).alias("goes_on"),
+    )
+    return (
+        rows.groupBy("conv_id", "segment")
+        .agg(F.min(speaker)["role"].alias("first"), F.max(speaker)["role"].alias("last"))
+        .select("conv_id", "segment", seams.alias("seams"))
+        .where("seams.n_segments > 1")
+    )
+
+
+def _fragments(messages: Column, seams: Column, template: ChatTemplate) -> Column:
     """For each turn, its ``text``, the markers ``before`` and ``after`` it, and whether it is ``trained`` on."""
 
-    def of_message(message: Column) -> Column:
+    def of_message(message: Column, number: Column) -> Column:
         header = F.concat(F.lit(template.start), message["role"], F.lit(template.body))
+        opening = F.when((number == 0) & seams["continues"], template.separator).otherwise(header)
+        closing = F.when((number == F.size(messages) - 1) & seams["goes_on"], "").otherwise(template.end)
         return F.transform(
             message["texts"],
             lambda text, place: F.struct(
-                F.when(place == 0, header).otherwise(template.separator).alias("before"),
+                F.when(place == 0, opening).otherwise(template.separator).alias("before"),
                 text.alias("text"),
-                F.when(place == F.size(message["texts"]) - 1, template.end).otherwise("").alias("after"),
+                F.when(place == F.size(message["texts"]) - 1, closing).otherwise("").alias("after"),
                 (message["role"] == template.trained_role).alias("trained"),
             ),
         )
@@ -98,17 +122,17 @@ def _loss_spans(fragments: Column) -> Column:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = SEGMENT_TURNS
 ) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text`` with one shuffle.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``. The texts are shuffled once.
 
-    Returns ``conv_id``, ``segment``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and ``length``, in code
-    points, of each text of the trained role. A conversation has a row for each ``segment_turns`` turn numbers, so an
-    endless one is spread over tasks; its segments are whole messages and can be concatenated in order.
+    Returns ``conv_id``, ``segment``, ``n_segments``, ``formatted`` and ``loss_spans``: the ``start`` (from 0) and
+    ``length``, in code points, of each text of the trained role. A conversation has a row for each ``segment_turns``
+    turn numbers, so an endless one is spread over tasks. Concatenated in order, they give the same text at any size.
 
     A null role or text is empty, and long texts stay whole. Turns without a number come last, ties are ordered by role
     and text, and repeated rows are repeated turns. Null ids make one conversation. Other columns are ignored, and an
     empty table gives no rows.
     """
-    number = F.col("turn").cast("long")
+    number = F.col("turn").cast("long").alias("number")
     segment = F.coalesce(F.call_function("div", number, F.lit(segment_turns)), F.lit(2**63 - 1))
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
 
@@ -118,14 +142,17 @@ def format_conversations(
     def written(fragment: Column) -> Column:
         return F.concat(fragment["before"], fragment["text"], fragment["after"])
 
+    rows = turns.select("conv_id", segment.alias("segment"), F.struct(number, role, text).alias("turn"))
     return (
-        turns.select("conv_id", segment.alias("segment"), F.struct(number, role, text).alias("turn"))
+        rows.unionByName(_seams(rows), allowMissingColumns=True)
         .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("fragments", _fragments(_merge_adjacent(F.transform("turns", escaped)), template))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.max("seams").alias("seams"))
+        .withColumn("messages", _merge_adjacent(F.transform("turns", escaped)))
+        .withColumn("fragments", _fragments(F.col("messages"), F.col("seams"), template))
         .select(
             "conv_id",
             "segment",
+            F.coalesce("seams.n_segments", F.lit(1)).alias("n_segments"),
             F.array_join(F.transform("fragments", written), "").alias("formatted"),
             _loss_spans(F.col("fragments")).alias("loss_spans"),
         )
@@ -133,7 +160,7 @@ def format_conversations(
 
 
 def read_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
-    """The turns of a formatted text as they were before merging and escaping: an array of ``role`` and ``text``."""
+    """A whole conversation's turns as they were before merging and escaping: an array of ``role`` and ``text``."""
 
     def turns_of(fields: Column) -> Column:
         role = template.unescape(fields[0]).alias("role")

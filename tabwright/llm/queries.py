@@ -102,28 +102,26 @@ def mix_usage(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the trained text that can be read back from the output.
 
-    A digest runs through a whole conversation in order, so its segments are kept in one partition from the start.
+    A digest has to run through a whole conversation in order. Only conversations of several segments are brought
+    together for that, once they are formatted.
     """
-    formatted, segments = F.col("formatted"), F.col("segments")
-    read_back = F.struct(
-        "segment",
-        chat.read_turns(formatted).alias("turns"),
-        chat.text_under_loss(formatted, F.col("loss_spans")).alias("trained"),
+    trained = chat.text_under_loss(F.col("formatted"), F.col("loss_spans"))
+    segments, texts = chat.format_conversations(turns).withColumn("trained", trained), ("formatted", "trained")
+    long_ones = (
+        segments.where("n_segments > 1")
+        .groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("segment", *texts))).alias("segments"))
+        .select("conv_id", *[F.array_join(f"segments.{name}", "") for name in texts])
     )
+    whole = segments.where("n_segments = 1").select("conv_id", *texts).union(long_ones)
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return (
-        chat.format_conversations(turns.repartition("conv_id"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(read_back)).alias("segments"), F.sum(F.length(formatted)).alias("chars"))
-        .withColumns({"turns": F.flatten(segments["turns"]), "trained": F.array_join(segments["trained"], "")})
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length("trained").cast("long").alias("loss_chars"),
-            F.sha2("trained", 256).alias("loss_sha256"),
-            F.col("chars").alias("formatted_chars"),
-        )
+    return whole.withColumn("turns", chat.read_turns(F.col("formatted"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
     )
 
 

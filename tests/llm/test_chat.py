@@ -34,8 +34,8 @@ def test_adjacent_turns_merge_and_only_assistant_text_is_trained_on(table):
     rows = [(1, 3, "assistant", "b"), (1, 0, "user", "\U0001f319</s>"), (1, 2, "assistant", "a"), (1, 4, "user", None)]
     formatted = "<s>user[TEXT]\U0001f319<\\/s></s><s>assistant[TEXT]a[MORE]b</s><s>user[TEXT]</s>"
     result = format_conversations(with_clashing_columns(table(TURNS, rows)))
-    assert plan_of(result).count("Exchange") == 1 and not re.search("Python|Arrow", plan_of(result))
-    assert result.collect() == [(1, 0, formatted, [(41, 1), (48, 1)])]
+    assert not re.search("Python|Arrow|Join", plan_of(result))
+    assert result.collect() == [(1, 0, 1, formatted, [(41, 1), (48, 1)])]
 
 
 def test_everything_is_read_back_from_the_output(table):
@@ -46,9 +46,16 @@ def test_everything_is_read_back_from_the_output(table):
     ]
     rows += [*rows[:20], (50, 0, "assistant", "long <s> " * 50_000)]
     rows += [(51, at, "assistant", str(at)) for at in range(700)]
-    digests = chat_digests(table(TURNS, rows))
-    assert plan_of(digests).count("Exchange") == 1
-    assert_same_rows(digests.drop("formatted_chars"), digests_by_hand(rows))
+    assert_same_rows(chat_digests(table(TURNS, rows)).drop("formatted_chars"), digests_by_hand(rows))
+
+
+def test_texts_are_read_and_collected_once(spark, stored):
+    path = stored("turns", TURNS, [(at // 300, at, "user", "x") for at in range(301)])
+    digests = chat_digests(spark.read.parquet(path))
+    assert sorted(row.n_turns for row in digests.collect()) == [1, 300]
+    final_plan = digests._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*text#", final_plan)) == 1
+    assert final_plan.count("partial_collect_list(turn") == 1
 
 
 def test_no_text_can_pose_as_a_control_string(table):
@@ -62,7 +69,25 @@ def test_no_text_can_pose_as_a_control_string(table):
 def test_a_long_conversation_is_cut_into_segments(table):
     turns = table(TURNS, [(1, at, "user", str(at)) for at in range(5)])
     segments = sorted(format_conversations(turns, segment_turns=2).select("segment", "formatted").collect())
-    assert [text for _, text in segments] == [f"<s>user[TEXT]{body}</s>" for body in ("0[MORE]1", "2[MORE]3", "4")]
+    assert [text for _, text in segments] == ["<s>user[TEXT]0[MORE]1", "[MORE]2[MORE]3", "[MORE]4</s>"]
+
+
+def test_text_and_loss_mask_do_not_depend_on_the_segments(table):
+    luck, numbers = random.Random(1), [None, -9, *range(12), 10**6, 10**12]
+    rows = [
+        (luck.choice([None, *range(9)]), luck.choice(numbers), luck.choice(["assistant", None]), f"<s>{at}")
+        for at in range(150)
+    ]
+
+    def stitched(segment_turns: int) -> dict:
+        conversations, segments = {}, format_conversations(table(TURNS, rows), segment_turns=segment_turns)
+        for row in sorted(segments.collect(), key=lambda row: row.segment):
+            text, spans = conversations.get(row.conv_id, ("", []))
+            spans += [(len(text) + start, length) for start, length in row.loss_spans]
+            conversations[row.conv_id] = text + row.formatted, spans
+        return conversations
+
+    assert stitched(1) == stitched(5) == stitched(10**13)
 
 
 @pytest.mark.parametrize("markers", [{"start": "<"}, {"body": "<s>x"}, {"end": "<<e>"}, {"end": "<\\e>"}])
