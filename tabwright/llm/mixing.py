@@ -7,7 +7,7 @@
    for each epoch. No block is used again before all have been used.
 4. Slots are joined to blocks by that number.
 
-Only ids and counts are shuffled. Everything follows from hashes of the seed, so retries and reruns agree.
+Planning shuffles only ids and counts. Everything follows from hashes of the seed, so retries and reruns agree.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions.columns import with_computed
 from tabwright.functions.draws import DEFAULT_SEED
 from tabwright.llm.words import WORD_PATTERN
 from tabwright.llm.workspace import lasting, workspace
@@ -187,6 +188,27 @@ class Mix:
         """What the shards hold: ``length`` words of ``doc_id`` from word ``start``, at ``offset`` in a slot's block."""
         return self._spans().select("shard", "position", "offset", "doc_id", "start", "length", "epoch")
 
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """The mix itself, cut from the planned ``docs``: each slot's ``shard``, ``position``, ``source`` and ``words``.
+
+        A text is split once however many slots it fills, and no group holds more than one block's words.
+        """
+        identity = F.struct("source_key", "doc_id", "text_hash").alias("identity")
+        cuts = F.collect_list(F.struct("shard", "position", "offset", "start", "length")).alias("cuts")
+        wanted = self._spans().groupBy(*DOCUMENT).agg(cuts).select(identity, "cuts")
+        texts = docs.select(F.struct(*_identity()).alias("identity"), "source", "text").dropDuplicates(["identity"])
+        words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
+
+        def filled(cut: Column) -> Column:
+            return cut.withField("words", F.slice("words", cut["start"].cast("int") + 1, cut["length"].cast("int")))
+
+        return (
+            with_computed(texts.join(wanted, "identity"), "words", words)
+            .select("source", F.inline(F.transform("cuts", filled)))
+            .groupBy("shard", "position", "source")
+            .agg(F.flatten(F.sort_array(F.collect_list(F.struct("offset", "words")))["words"]).alias("words"))
+        )
+
     def usage(self) -> DataFrame:
         """Each document's ``size`` and words ``taken``, with its ``source``, ``source_size`` and ``target``."""
         taken = self._spans().select(*DOCUMENT, "size", F.col("length").alias("taken"))
