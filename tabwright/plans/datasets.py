@@ -15,6 +15,7 @@ from tabwright.operators.targets import attach_targets, refuse_repeated_keys, re
 from tabwright.plans.ingestion import ingest_csv
 from tabwright.runtime import materialize, small_table
 from tabwright.sources import files
+from tabwright.sources.csv_lines import LineOrigins, as_landed
 from tabwright.sources.role_lists import read_roles
 from tabwright.sources.rule_files import RuleFolder
 from tabwright.sources.tables import write_table, write_tables
@@ -68,19 +69,23 @@ def build_modeling_dataset(
     archived: bool = False,
     strict: bool = False,
     wanted_rows: int | None = None,
+    *,
+    as_delivered: LineOrigins = as_landed,
 ) -> ModelingDataset:
     """Turn feature CSV files, Parquet targets and a role list into a model-ready training table.
 
     Rules are fitted on the joined rows. Beside ``training``, the output folder gets the ``intake`` with its
-    quarantine, ``rules``, ``fields.json`` and ``repeated_target_keys``. See ``ingest_csv`` for ``fields`` and
-    ``archived``. ``strict`` refuses repeated target keys, and ``wanted_rows`` writes a sample of about so many keys.
+    quarantine, ``rules``, ``fields.json`` and ``repeated_target_keys``. See ``ingest_csv`` for ``fields``, ``archived``
+    and ``as_delivered``. ``strict`` refuses repeated target keys, and ``wanted_rows`` writes a sample of about so many
+    keys.
     """
     targets = spark.read.parquet(targets_path)
     if strict:
         refuse_repeated_keys(targets, key)
     _report_repeated_keys(targets, key, f"{output_folder}/repeated_target_keys")
 
-    intake = ingest_csv(spark, features_path, f"{output_folder}/intake", key, fields, archived, roles_path)
+    intake_path = f"{output_folder}/intake"
+    intake = ingest_csv(spark, features_path, intake_path, key, fields, archived, roles_path, as_delivered=as_delivered)
     joined = materialize(attach_targets(select_columns(intake.sound(), intake.fields.names), targets, key), "joined")
     recipe = learn_recipe(select_columns(joined, intake.fields.names), roles_path, output_folder, key, exclude)
     if wanted_rows is not None:

@@ -35,6 +35,7 @@ from tabwright.queries.tables import (
 )
 from tabwright.queries.views import role_view, scaled_view
 from tabwright.runtime import scratch_folder
+from tabwright.sources.csv_lines import LineOrigins, as_landed
 
 # The columns in which the role-driven tables are shown.
 DELIVERY_INPUTS = """
@@ -129,7 +130,12 @@ def prepare_without_leakage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_delivery_dataset(
-    spark: SparkSession, folder: str, features_path: str, output_folder: str, archived: bool
+    spark: SparkSession,
+    folder: str,
+    features_path: str,
+    output_folder: str,
+    archived: bool,
+    as_delivered: LineOrigins = as_landed,
 ) -> datasets.ModelingDataset:
     return datasets.build_modeling_dataset(
         spark,
@@ -141,6 +147,7 @@ def build_delivery_dataset(
         exclude=RETIRED_FIELDS,
         fields=CORE_FIELDS,
         archived=archived,
+        as_delivered=as_delivered,
     )
 
 
@@ -150,10 +157,12 @@ def training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return build_delivery_dataset(spark, folder, lines, work, archived=True).table
 
 
-def dataset_from_csv_files(spark: SparkSession, folder: str, csv_folder: str) -> DataFrame:
+def dataset_from_csv_files(
+    spark: SparkSession, folder: str, csv_folder: str, as_delivered: LineOrigins = as_landed
+) -> DataFrame:
     """The training table that CSV files, the targets and the field roles give, as written and folded into slots."""
     work = scratch_folder(spark, "dataset")
-    written, recipe = build_delivery_dataset(spark, folder, csv_folder, work, archived=False)
+    written, recipe = build_delivery_dataset(spark, folder, csv_folder, work, archived=False, as_delivered=as_delivered)
     without_values = set(recipe.rules.numeric) - set(recipe.rules.means)
     return role_view(written.drop(*without_values), recipe.rules, DELIVERY_LAYOUT)
 

@@ -6,7 +6,7 @@ each file is its header. Such a table is read from a folder of CSV files or from
 
 import csv
 import logging
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -27,6 +27,13 @@ REJECTIONS = ("bad_shape", "bad_number", "no_key")
 # Inferred types from narrowest to widest; a column takes the widest that any of its cells needs.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
+# Gives a table of lines the ``file_name`` and ``line_no`` under which they are stored and quarantined.
+LineOrigins = Callable[[DataFrame], DataFrame]
+
+
+def as_landed(lines: DataFrame) -> DataFrame:
+    return lines
+
 
 def read_text_splits(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every line of the files under ``path``, blank ones included, with the file split that it was read from."""

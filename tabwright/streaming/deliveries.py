@@ -1,13 +1,11 @@
 """Loading CSV files as they land in a folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tabwright.sources import files
-from tabwright.sources.csv_lines import ingest_lines, number_lines, read_text_splits
+from tabwright.sources.csv_lines import LineOrigins, as_landed, ingest_lines, number_lines, read_text_splits
 from tabwright.sources.intake import PART, RAW_TEXT, STATUS, Intake
 from tabwright.streaming.runner import StreamFolder, batch_path, file_reader, read_appended, start
 
@@ -20,7 +18,7 @@ def start_loading_csv(
     key: str,
     interval: str | None = None,
     *,
-    as_delivered: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    as_delivered: LineOrigins = as_landed,
 ) -> StreamingQuery:
     """Append the typed rows of each new file to the output, and its unsound lines to the output's quarantine.
 
