@@ -33,7 +33,12 @@ def one_hot(
 
 
 def active_slot(indicators: Sequence[str]) -> Column:
-    """Which of one column's indicators is 1, counted from 1; 0 if none is."""
+    """Which of one column's indicators is 1, counted from 1; 0 if none is.
+
+    The lambda keeps the indicators out of whole-stage code. Hundreds of them in one generated method would exceed the
+    8,000 bytes up to which the JVM compiles a method, and every row of that stage would run as interpreted bytecode.
+    """
     if not indicators:
         return F.lit(0)
-    return F.expr(f"int(array_position(array({', '.join(map(quote, indicators))}), 1))")
+    are_set = f"transform(array({', '.join(map(quote, indicators))}), indicator -> indicator = 1)"
+    return F.expr(f"int(array_position({are_set}, true))")

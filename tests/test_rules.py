@@ -1,6 +1,7 @@
 """Learning, applying, saving and refreshing rules."""
 
 import json
+import re
 import statistics
 from dataclasses import astuple, replace
 from decimal import Decimal
@@ -12,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tabwright.functions.naming import indicator_names
-from tabwright.operators.encoding import one_hot
+from tabwright.operators.encoding import active_slot, one_hot
 from tabwright.operators.flags import add_yes_no_flags, fill_flags
 from tabwright.operators.imputation import fill_gaps, learn_modes
 from tabwright.operators.rules import fit_rules, fit_rules_by_type
@@ -161,6 +162,15 @@ def test_applying_rules_is_a_plain_projection(spark, stored):
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_slots_of_many_indicators_need_no_method_too_long_to_compile(spark, capsys):
+    vocabularies = dict.fromkeys("abcdef", [str(value) for value in range(50)])
+    codes = spark.range(52).selectExpr(*[f"string(nullif(id, 51)) AS {name}" for name in vocabularies])
+    slots = one_hot(codes, vocabularies).select(*map(active_slot, indicator_names(vocabularies).values()))
+    assert_same_rows(slots, [(slot,) * len(vocabularies) for slot in [*range(1, 51), 0, 0]])
+    slots.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_fitting_reads_the_table_once(spark):
     reads = spark.sparkContext.accumulator(0)
 
