@@ -5,12 +5,13 @@ for each longer one that is unknown. An unknown word backs off once more, to one
 
 Documents are bundled into blocks of a few megabytes, and each block is exploded into its *distinct* n-grams. However
 common an n-gram is, it then has one row for each block, so neither the count nor the join has hot keys. The hash space
-is worked off in several waves, so that only a part of the exploded rows is on disk at any time.
+is worked off in several waves, so that only a part of the exploded rows is on disk at any time. Texts are split into
+words once; the waves and the scoring read the blocks as word numbers.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from math import ceil, log
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.tasks import Columns, by_text_size, map_batches, runs
-from tabwright.llm.words import SLICE_BYTES, as_bytes, split_words
+from tabwright.llm.words import SLICE_BYTES, as_bytes, extend, split_words
 from tabwright.llm.workspace import lasting, workspace
 from tabwright.runtime import shuffle_width
 
@@ -29,6 +30,7 @@ MOST_PARTITIONS = 500_000
 # An n-gram's place is its block's number, followed by this many bits for its slot in the block.
 SLOT_BITS = 30
 BLOCKS_PER_TASK_BITS = 12
+WORD_COLUMNS = ("lengths", "vocabulary", "numbers")
 SCORES = "doc_id long, n_words long, n_unknown_words long, n_backoffs long, log_score double"
 
 
@@ -45,50 +47,120 @@ class BackoffSettings:
         if self.order < 1 or self.waves < 1 or not 0 < self.backoff <= 1:
             raise ValueError(f"order and waves must be positive, and backoff above 0 and at most 1: {self}")
 
+    def hash_range(self, wave: int) -> tuple[int, int]:
+        """The lowest and the highest n-gram hash of a wave."""
+        low, following = ((part << 64) // self.waves - 2**63 for part in (wave, wave + 1))
+        return low, following - 1
 
+
+def _sort_places(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes at ``places`` in ascending order, and the places in that order; equal hashes keep theirs ascending.
+
+    Places ride in the low bits through a sort of plain numbers, which is several times faster than ``argsort``.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    places = hashes[places] & ~low_bits | places
+    places.sort()
+    places &= low_bits
+    ordered = hashes[places]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, places
+    by_all_bits = np.argsort(ordered, kind="stable")
+    return ordered[by_all_bits], places[by_all_bits]
+
+
+def _stretches(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches in which no column changes."""
+    borders = np.zeros(len(columns[0]) + 1, bool)
+    borders[[0, -1]] = True
+    for column in columns:
+        borders[1:-1] |= column[1:] != column[:-1]
+    bounds = np.flatnonzero(borders)
+    return bounds[:-1], np.diff(bounds)
+
+
+@dataclass(frozen=True)
 class _Block:
-    """The n-grams of a block's texts. ``grams[n - 1]`` has a hash for each word with ``n - 1`` words before it."""
+    """Texts of so many words (``lengths``), end to end, as ``numbers`` into a ``vocabulary`` of word hashes."""
+
+    lengths: np.ndarray
+    vocabulary: np.ndarray
+    numbers: np.ndarray
 
-    def __init__(self, texts: pa.Array, order: int):
-        lengths, positions, grams = [], [], []
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> "_Block":
+        """Common words get low numbers, so that most high bytes are zero and compress well."""
+        lengths, hashes = [], []
         for batch in by_text_size([pa.record_batch({"text": texts})], SLICE_BYTES):
             words = split_words(as_bytes(batch["text"], lower=True))
             lengths.append(np.diff(words.bounds))
-            position = (np.arange(len(words.hashes)) - np.repeat(words.bounds[:-1], lengths[-1])).astype(np.int32)
-            positions.append(position)
-            grams.append([hashes[position[before:] >= before] for before, hashes in enumerate(words.ngrams(order))])
-        self.lengths, self.positions = np.concatenate(lengths), np.concatenate(positions)
-        self.grams = [np.concatenate(parts).view(np.int64) for parts in zip(*grams)]
+            hashes.append(words.hashes.view(np.int64))
+        hashes = np.concatenate(hashes)
+        ordered, places = _sort_places(hashes, np.arange(len(hashes)))
+        firsts, counts = _stretches(ordered)
+        by_count = np.argsort(-counts, kind="stable")
+        numbers = np.empty(len(hashes), "<u4")
+        numbers[places] = np.repeat(np.argsort(by_count).astype("<u4"), counts)
+        return cls(np.concatenate(lengths), ordered[firsts[by_count]].view(np.uint64), numbers)
+
+    def as_binary(self) -> tuple[bytes, bytes, bytes]:
+        """The values of the ``WORD_COLUMNS``. Numbers are laid out in one plane for each of their bytes."""
+        return self.lengths.tobytes(), self.vocabulary.tobytes(), self.numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+    @classmethod
+    def of_rows(cls, batch: pa.RecordBatch) -> Iterator["_Block"]:
+        for row in zip(*(batch[name] for name in WORD_COLUMNS)):
+            lengths, vocabulary, planes = (value.as_py() for value in row)
+            numbers = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).ravel().view("<u4")
+            yield cls(np.frombuffer(lengths, np.int64), np.frombuffer(vocabulary, np.uint64), numbers)
+
+    @cached_property
+    def positions(self) -> np.ndarray:
+        """For each word, the number of words before it in its text."""
+        starts = (self.lengths.cumsum() - self.lengths).astype(np.int32)
+        return np.arange(len(self.numbers), dtype=np.int32) - np.repeat(starts, self.lengths)
+
+    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For n from 1 to ``order``: the hash of the n words that end in each word, and whether they share a text."""
+        grams = words = self.vocabulary[self.numbers]
+        for before in range(order):
+            if before:
+                grams = extend(np.roll(grams, 1), words)
+            yield grams.view(np.int64), self.positions >= before
 
 
 def _blocks(docs: DataFrame, settings: BackoffSettings) -> DataFrame:
-    """One row for each block: ``block``, ``ids``, ``texts`` and ``n_words``."""
+    """One row for each block: ``block``, ``ids``, ``n_words`` and the ``WORD_COLUMNS``."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for number, batch in enumerate(by_text_size(batches, settings.block_bytes)):
-            ids, texts = (pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in ("doc_id", "text"))
-            yield [number], ids, texts, [_Block(batch["text"], 1).lengths.sum()]
+            block, ids = _Block.of_texts(batch["text"]), pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+            yield [number], ids, [len(block.numbers)], *([value] for value in block.as_binary())
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = map_batches(rows, bundle, "block long, ids array<long>, texts array<string>, n_words long")
+    rows, words = docs.select(F.col("doc_id").cast("long"), "text"), (f"{name} binary" for name in WORD_COLUMNS)
+    blocks = map_batches(rows, bundle, f"block long, ids array<long>, n_words long, {', '.join(words)}")
     first_of_task = F.shiftleft(F.spark_partition_id().cast("long"), BLOCKS_PER_TASK_BITS)
     too_many = F.raise_error("an input partition holds too many blocks: repartition, or raise block_bytes")
     number = F.when(F.col("block") < 1 << BLOCKS_PER_TASK_BITS, first_of_task + F.col("block")).otherwise(too_many)
     return blocks.withColumn("block", number)
 
 
-def _exploded(blocks: DataFrame, order: int, wave: int = 0, waves: int = 1) -> DataFrame:
-    """Each block's distinct n-grams of one wave: ``gram``, its ``place``, and its ``count`` in the block."""
+def _exploded(blocks: DataFrame, order: int, low: int = -(2**63), high: int = 2**63 - 1) -> DataFrame:
+    """Each block's distinct n-grams in a range of hashes: ``gram``, its ``place``, and its ``count`` in the block.
+
+    A slot tells how many of the block's n-grams have a lower hash, so only those within the range need sorting.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for number, texts in zip(batch["block"].to_pylist(), batch["texts"]):
-                for before, hashes in enumerate(_Block(texts.values, order).grams):
-                    grams, counts = np.unique(hashes, return_counts=True)
-                    ranks = np.flatnonzero(grams % waves == wave)
-                    yield grams[ranks], (number << SLOT_BITS) + ranks * order + before, counts[ranks]
+            for number, block in zip(batch["block"].to_pylist(), _Block.of_rows(batch)):
+                for before, (hashes, whole) in enumerate(block.ngrams(order)):
+                    grams = np.sort(hashes.compress(whole & (hashes >= low) & (hashes <= high)))
+                    firsts, counts = _stretches(grams)
+                    ranks = firsts + np.count_nonzero(whole & (hashes < low))
+                    yield grams[firsts], (number << SLOT_BITS) + ranks * order + before, counts
 
-    return map_batches(blocks.select("block", "texts"), explode, "gram long, place long, count long")
+    return map_batches(blocks.select("block", *WORD_COLUMNS), explode, "gram long, place long, count long")
 
 
 def _pack_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -117,38 +189,24 @@ def _unpack_matches(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([steps.cumsum() for steps, _ in lists]), np.concatenate([counts for _, counts in lists])
 
 
-def _stable_order(hashes: np.ndarray) -> np.ndarray:
-    """A stable ``argsort``, several times faster: positions ride in the low bits through a sort of plain numbers."""
-    low_bits = (1 << len(hashes).bit_length()) - 1
-    nearly = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
-    return nearly[np.argsort(hashes[nearly], kind="stable")]
-
-
-def _run_lengths(*columns: np.ndarray) -> np.ndarray:
-    """The lengths of the stretches in which no column changes."""
-    begins = np.ones(len(columns[0]), bool)
-    begins[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    return np.diff(np.flatnonzero(begins), append=len(begins))
-
-
 def _score_block(
     block: _Block, packed: list[bytes], total_words: int, settings: BackoffSettings, leave_own_out: bool
 ) -> Columns:
     """Back off word by word, from short n-grams to long ones, and add up each document's words."""
     slots, matched = _unpack_matches(packed)
+    ranks, befores = np.divmod(slots, settings.order)
     documents = len(block.lengths)
     document = np.repeat(np.arange(documents, dtype=np.int32), block.lengths)
     context = np.maximum(total_words - block.lengths * leave_own_out, 1)[document]
     ratio, longest = 1 / context, np.zeros(len(document), np.int8)
-    for before, hashes in enumerate(block.grams):
-        order = _stable_order(hashes)
-        hashes, last_words = hashes[order], np.flatnonzero(block.positions >= before)[order]
-        in_block, of_this_order = _run_lengths(hashes), slots % settings.order == before
-        counts = in_block * leave_own_out
-        counts[slots[of_this_order] // settings.order] = matched[of_this_order]
-        counts = np.repeat(counts, in_block)
+    for before, (hashes, whole) in enumerate(block.ngrams(settings.order)):
+        hashes, last_words = _sort_places(hashes, np.flatnonzero(whole))
+        firsts, in_block = _stretches(hashes)
+        counts, of_this_order = np.zeros(len(hashes), np.int64), np.flatnonzero(befores == before)
+        counts[ranks[of_this_order]] = matched[of_this_order]
+        counts = np.repeat(np.maximum(counts[firsts], in_block * leave_own_out), in_block)
         if leave_own_out:
-            own = _run_lengths(hashes, document[last_words])
+            _, own = _stretches(hashes, document[last_words])
             counts -= np.repeat(own, own)
         count = np.zeros(len(document), np.int64)
         count[last_words] = counts
@@ -163,12 +221,12 @@ def _score_block(
 
 
 def _add_up(blocks: DataFrame, packed: DataFrame, score_block: Callable, order: int) -> DataFrame:
-    """Bring each block's matches back to its texts, and sum the scores of each document's words."""
+    """Bring each block's matches back to its words, and sum the scores of each document's words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for ids, texts, lists in zip(batch["ids"], batch["texts"], batch["lists"]):
-                yield ids.values, *score_block(_Block(texts.values, order), lists.as_py() or [])
+            for ids, block, lists in zip(batch["ids"], _Block.of_rows(batch), batch["lists"]):
+                yield ids.values, *score_block(block, lists.as_py() or [])
 
     by_block = packed.groupBy("block").agg(F.collect_list("packed").alias("lists"))
     scores = map_batches(blocks.join(by_block.hint("merge"), "block", "left"), run, SCORES)
@@ -194,7 +252,7 @@ def _score(
         partitions = max(min(tasks, MOST_PARTITIONS), shuffle_width(spark))
         found = []
         for wave in range(settings.waves):
-            grams = _exploded(blocks, settings.order, wave, settings.waves).repartition(partitions, "gram")
+            grams = _exploded(blocks, settings.order, *settings.hash_range(wave)).repartition(partitions, "gram")
             matches = join_counts(grams, wave)
             found.append(store(map_batches(matches, _pack_matches, "block long, packed binary")))
         score_block = partial(_score_block, total_words=total_words, settings=settings, leave_own_out=leave_own_out)
@@ -219,7 +277,7 @@ def score_documents(docs: DataFrame, counts: DataFrame, settings: BackoffSetting
     counted_words = counts.where(F.col("n") == 1).agg(F.sum("count")).first()[0] or 0
 
     def join_counts(grams: DataFrame, wave: int) -> DataFrame:
-        of_wave = counts.where(F.pmod("gram", F.lit(settings.waves)) == wave)
+        of_wave = counts.where(F.col("gram").between(*settings.hash_range(wave)))
         return grams.drop("count").join(of_wave.hint("shuffle_hash"), "gram").select("place", "count")
 
     return _score(docs, join_counts, counted_words, settings)

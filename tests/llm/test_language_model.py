@@ -1,9 +1,16 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tabwright.llm.language_model import BackoffSettings, count_ngrams, score_against_the_rest, score_documents
+from tabwright.llm.language_model import (
+    BackoffSettings,
+    _sort_places,
+    count_ngrams,
+    score_against_the_rest,
+    score_documents,
+)
 from tests.llm.corpus import DOCS, ODD_TEXTS, lower_words, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -54,3 +61,19 @@ def test_a_lone_document_knows_no_word_and_no_rows_give_no_rows(table):
     alone = score_against_the_rest(table(DOCS, [(1, "a a")]), settings)
     assert_same_rows(alone, [(1, 2, 2, 3, math.log(0.4**3), 0.4**-1.5)])
     assert score_against_the_rest(table(DOCS, []), settings).count() == 0
+
+
+def test_blocks_without_any_word_are_scored(table):
+    scores = score_against_the_rest(table(DOCS, [(1, None), (2, " ")]), BackoffSettings(waves=1))
+    assert_same_rows(scores, [(doc_id, 0, 0, 0, 0.0, None) for doc_id in (1, 2)])
+
+
+@pytest.mark.parametrize("waves", [1, 3, 4, 7])
+def test_every_hash_belongs_to_exactly_one_wave(waves):
+    lows, highs = zip(*map(BackoffSettings(waves=waves).hash_range, range(waves)))
+    assert [*lows, 2**63] == [-(2**63), *(high + 1 for high in highs)]
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
+    ordered, places = _sort_places(np.array([3, 1, -2, 3, 0, 1, -1]), np.array([0, 1, 2, 3, 5, 6]))
+    assert list(zip(ordered, places)) == [(-2, 2), (-1, 6), (1, 1), (1, 5), (3, 0), (3, 3)]
