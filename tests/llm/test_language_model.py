@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tabwright.llm import language_model
 from tabwright.llm.language_model import (
     BackoffSettings,
     _sort_places,
@@ -56,6 +57,32 @@ def test_documents_are_scored_against_the_count_table_of_another_corpus(table):
     assert_same_rows(score_documents(table(DOCS, ROWS), counts, settings), expected)
 
 
+def test_tasks_get_long_texts_and_their_blocks_in_small_batches(spark, monkeypatch):
+    map_batches, oversized = language_model.map_batches, spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            oversized.add(int(batch.nbytes > 4 << 20))
+            yield batch
+
+    def map_watched(df, work, schema):
+        return map_batches(df, lambda batches: work(watched(batches)), schema)
+
+    monkeypatch.setattr(language_model, "map_batches", map_watched)
+    docs = spark.range(100, numPartitions=1).selectExpr("id AS doc_id", "repeat('something else ', 5000) AS text")
+    scores = score_against_the_rest(docs, BackoffSettings(waves=1, block_bytes=1 << 20))
+    assert scores.where("n_words = 10000 AND n_backoffs = 0").count() == 100
+    assert oversized.value == 0
+
+
+def test_scores_are_the_same_when_a_task_counts_many_buckets(table, monkeypatch):
+    settings = BackoffSettings(waves=2, block_bytes=2000)
+    expected = score_against_the_rest(table(DOCS, ROWS), settings)
+    monkeypatch.setattr(language_model, "NGRAMS_PER_TASK", 300)
+    monkeypatch.setattr(language_model, "MOST_PARTITIONS", 2)
+    assert_same_rows(score_against_the_rest(table(DOCS, ROWS), settings), expected)
+
+
 def test_a_lone_document_knows_no_word_and_no_rows_give_no_rows(table):
     settings = BackoffSettings(waves=1)
     alone = score_against_the_rest(table(DOCS, [(1, "a a")]), settings)
