@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.tasks import by_text_size, ship_library
+from tabwright.llm.tasks import by_text_size
 from tabwright.llm.words import SLICE_BYTES, as_bytes, split_words
+from tabwright.runtime import ship_library
 
 REPEAT_WINDOW = 5
 

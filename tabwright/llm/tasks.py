@@ -1,9 +1,6 @@
 """Running NumPy code on Arrow batches of bounded size inside Spark tasks."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,30 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabwright.runtime import scratch_folder, shuffle_width
-from tabwright.sources import files
+from tabwright.runtime import ship_library, shuffle_width
 
 Columns = Sequence[Sequence]
 
-ARCHIVE = "tabwright-tasks.zip"
 BYTES_PER_ROW = 256
 GROUPS_PER_BATCH = 256
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks. A library that runs from an archive has been shipped already."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(path.endswith(ARCHIVE) for path in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}/{ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
-
-
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns in the order of ``schema``."""
     ship_library(df.sparkSession)
