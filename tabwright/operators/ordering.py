columnar_payload: shuffle the rows once, not three times

Symptom: Building payloads shuffled 174 MB for a 14 MB customer table.
Evidence: Whole rows were shuffled by key to drop copies (54 MB), by range to number them (58 MB) and by batch to gather them (59 MB).
Fix: Number the keys alone to find ranges that begin where a batch begins, then drop copies, number and gather within one shuffle by range. Copies of hot keys are still dropped where they are read.
Effect: at 1 GB of input CPU 329 -> 305 s, shuffle 1.74 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 69 MB; at 6 GB of input CPU 704 -> 622 s, shuffle 10.47 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 1.17 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 403 -> 72 MB; with hot keys, at 1 GB of input CPU 325 -> 343 s, shuffle 1.74 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 69 MB.

@@ -87,10 +87,16 @@ def with_running_totals(
 
 
 def with_row_number(
-    df: DataFrame, name: str, order: str, by: Sequence[str] = (), cuts: Sequence[float] | None = None
+    df: DataFrame,
+    name: str,
+    order: str,
+    by: Sequence[str] = (),
+    cuts: Sequence[float] | None = None,
+    range_number: Column | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 by a numeric column that is unique within the group."""
-    return with_running_totals(df, {name: F.lit(1)}, order, by, cuts=cuts).drop(f"total_{name}")
+    numbered = with_running_totals(df, {name: F.lit(1)}, order, by, cuts=cuts, range_number=range_number)
+    return numbered.drop(f"total_{name}")
 
 
 def first_per_group(
@@ -118,6 +124,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_group(df, list(map(column, keys)), newest_first, 1, "__place").drop("__place")
 
 
-def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row of each key, where a key's rows are copies. On wide rows, it is twice as fast as ``dropDuplicates``."""
-    return latest_per_key(df, [key], [key])
+def one_per_key(df: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """One row of each key, where a key's rows are copies. On wide rows, it is twice as fast as ``dropDuplicates``.
+
+    If ``df`` is already partitioned by columns that follow from the key, naming them as ``within`` saves the shuffle.
+    """
+    return latest_per_key(df, [*within, key], [key])

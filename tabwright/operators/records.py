@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tabwright.functions.columns import column, quote
 from tabwright.functions.json_text import MICROSECOND_TIMESTAMPS, to_json
-from tabwright.operators.ordering import with_row_number
+from tabwright.operators.batches import collect_batches
 
 PAYLOAD_ROWS = 1000
 
@@ -52,26 +52,25 @@ def first_record(df: DataFrame, key: str) -> DataFrame:
 
 
 def columnar_payloads(
-    df: DataFrame, key: str, batch_rows: int = PAYLOAD_ROWS, cuts: Sequence[float] | None = None
+    df: DataFrame,
+    key: str,
+    batch_rows: int = PAYLOAD_ROWS,
+    cuts: Sequence[float] | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Cut a table with a unique numeric key into batches in key order, each as ``{"payload", "df_schema"}``.
 
     ``payload`` maps every field to an array of the batch's values, nulls included, so that one position is one row
-    in all arrays.
+    in all arrays. If rows come more than once, ``drop_copies`` takes one per key without a further shuffle.
     """
     rows = F.col("rows")
     payload = F.struct(*[rows["row"][name].alias(name) for name in df.columns])
     schema_member = F.lit(f',"df_schema":{df.schema.json()}}}')
     text = F.concat(F.lit('{"payload":'), to_json(payload, keep_nulls=True), schema_member)
-    return (
-        with_row_number(df.select(column(key).alias("key"), row_struct(df).alias("row")), "place", "key", cuts=cuts)
-        .groupBy(F.expr(f"(place - 1) DIV {batch_rows} + 1").alias("batch_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("key", "row"))).alias("rows"))
-        .select(
-            "batch_no",
-            F.size(rows).alias("row_count"),
-            F.element_at(rows, 1)["key"].alias("first_key"),
-            F.element_at(rows, -1)["key"].alias("last_key"),
-            text.alias("payload_json"),
-        )
+    return collect_batches(df, key, row_struct(df), batch_rows, cuts, drop_copies).select(
+        "batch_no",
+        F.size(rows).alias("row_count"),
+        F.element_at(rows, 1)["key"].alias("first_key"),
+        F.element_at(rows, -1)["key"].alias("last_key"),
+        text.alias("payload_json"),
     )

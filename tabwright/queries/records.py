@@ -66,5 +66,5 @@ def export_scoring_records(spark: SparkSession, folder: str) -> DataFrame:
 def columnar_payload(spark: SparkSession, folder: str) -> DataFrame:
     """The base month's customers, categories filled, as column-wise JSON payloads of 1,000 in key order."""
     features = base_core(spark, folder)
-    customers = fill_gaps(one_per_key(features, KEY), _base_modes(features))
-    return records.columnar_payloads(customers, KEY, cuts=range_cuts(features, KEY))
+    filled = fill_gaps(features, _base_modes(features))
+    return records.columnar_payloads(filled, KEY, cuts=range_cuts(features, KEY), drop_copies=True)
